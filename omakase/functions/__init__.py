@@ -1,7 +1,7 @@
 """Column expressions: exact rounding, text conforming and calendar periods."""
 
 from omakase.functions.calendar import day_name, monday_week, month_text, months_between_whole, year_text
-from omakase.functions.numeric import double_mean, double_ratio, exact_mean, round_decimal, round_ratio
+from omakase.functions.numeric import double_mean, double_ratio, exact_mean, ratio_units, round_decimal, round_ratio
 from omakase.functions.text import (
     blank_to_null,
     canonical_channel,
@@ -25,6 +25,7 @@ __all__ = [
     "months_between_whole",
     "parse_flag",
     "parse_iso_date",
+    "ratio_units",
     "round_decimal",
     "round_ratio",
     "squeeze_spaces",

@@ -22,7 +22,7 @@ def _as_int(col: Column, scale: int) -> Column:
     return col.cast(_WIDE)
 
 
-def round_ratio(
+def ratio_units(
     num: Column,
     den: Column,
     places: int,
@@ -30,10 +30,11 @@ def round_ratio(
     den_scale: int = 0,
     times: int = 1,
 ) -> Column:
-    """``times * num / den`` rounded half away from zero to ``places``, as a double.
+    """``times * num / den`` rounded half away from zero, as a whole number of 10**-places.
 
     ``num`` and ``den`` must be exact (integral or decimal) columns whose scales
     are ``num_scale`` and ``den_scale``. NULL when either is NULL or ``den`` is 0.
+    The result is a BIGINT.
     """
     n = _as_int(num, num_scale) * F.lit(times).cast(_WIDE)
     d = _as_int(den, den_scale)
@@ -45,7 +46,24 @@ def round_ratio(
     two = F.lit(2).cast(_WIDE)
     q = F.call_function("div", two * F.abs(n) + F.abs(d), two * F.abs(d))
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    return F.when(d != 0, signed.cast("double") / F.lit(float(10**places)))
+    return F.when(d != 0, signed)
+
+
+def round_ratio(
+    num: Column,
+    den: Column,
+    places: int,
+    num_scale: int = 0,
+    den_scale: int = 0,
+    times: int = 1,
+) -> Column:
+    """``times * num / den`` rounded half away from zero to ``places``, as a double.
+
+    ``num`` and ``den`` must be exact (integral or decimal) columns whose scales
+    are ``num_scale`` and ``den_scale``. NULL when either is NULL or ``den`` is 0.
+    """
+    units = ratio_units(num, den, places, num_scale, den_scale, times)
+    return units.cast("double") / F.lit(float(10**places))
 
 
 def round_decimal(value: Column, places: int, scale: int) -> Column:

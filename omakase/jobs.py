@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omakase.plans import revenue
+from omakase.plans import customers, menu, retention, revenue, staff, trends
 from omakase.sources.tables import read_table
 
 
@@ -51,3 +51,216 @@ def quarterly_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def discount_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of discounted orders, total and mean discount."""
     return revenue.discount_share(_t(spark, tables_dir, "meal_orders"))
+
+
+def monthly_revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue from the daily sheet with growth over the previous month."""
+    return trends.monthly_revenue_growth(_t(spark, tables_dir, "daily_pnl"))
+
+
+def yoy_revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue against the same month of the previous year."""
+    return trends.yoy_revenue_growth(_t(spark, tables_dir, "daily_pnl"))
+
+
+def revenue_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing 30-row moving average of daily revenue and the deviation from it."""
+    return trends.revenue_moving_average(_t(spark, tables_dir, "daily_pnl"))
+
+
+def weekly_channel_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly revenue per channel with week-over-week growth."""
+    return trends.weekly_channel_growth(_t(spark, tables_dir, "meal_orders"))
+
+
+def daily_channel_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per channel, daily revenue with a trailing seven-row moving average."""
+    return trends.daily_channel_moving_average(_t(spark, tables_dir, "meal_orders"))
+
+
+def monthly_category_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly units and revenue per category with growth."""
+    return trends.monthly_category_growth(_t(spark, tables_dir, "order_items"))
+
+
+def customer_monthly_spend_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's monthly spend with change against their previous ordering month."""
+    return trends.customer_monthly_spend_growth(_t(spark, tables_dir, "meal_orders"))
+
+
+def revenue_rollup_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by year, quarter and month with subtotals and a grand total."""
+    return trends.revenue_rollup_calendar(_t(spark, tables_dir, "meal_orders"))
+
+
+def monthly_category_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and gross profit per category per month."""
+    return menu.monthly_category_sales(_t(spark, tables_dir, "order_items"))
+
+
+def most_expensive_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten items with the highest mean selling price."""
+    return menu.most_expensive_items(_t(spark, tables_dir, "order_items"))
+
+
+def channel_category_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, revenue, profit and margin per channel and category."""
+    return menu.channel_category_profit(_t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "meal_orders"))
+
+
+def top_items_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's top three items by units, ties kept."""
+    return menu.top_items_per_year(_t(spark, tables_dir, "order_items"))
+
+
+def order_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty latest orders with diner, item and review details."""
+    return menu.order_profiles(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "diners"), _t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "reviews"))
+
+
+def basket_size_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order value, tip, rating and discount by basket size band."""
+    return menu.basket_size_summary(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "order_items"))
+
+
+def menu_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly price range and units for every item."""
+    return menu.menu_price_history(_t(spark, tables_dir, "order_items"))
+
+
+def top_items_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's top five items by units, ties kept."""
+    return menu.top_items_per_month(_t(spark, tables_dir, "order_items"))
+
+
+def category_share_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of units sold within its month."""
+    return menu.category_share_of_month(_t(spark, tables_dir, "order_items"))
+
+
+def segment_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated orders per order segment."""
+    return customers.segment_order_summary(_t(spark, tables_dir, "meal_orders"))
+
+
+def top_customers_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen diners with the highest total spend."""
+    return customers.top_customers_by_spend(_t(spark, tables_dir, "diners"), _t(spark, tables_dir, "meal_orders"))
+
+
+def best_customer_per_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest-spending customer in each order segment, ties kept."""
+    return customers.best_customer_per_segment(_t(spark, tables_dir, "meal_orders"))
+
+
+def alcohol_preference_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, orders, revenue, tips and ratings by alcohol flag."""
+    return customers.alcohol_preference_summary(_t(spark, tables_dir, "diners"), _t(spark, tables_dir, "meal_orders"))
+
+
+def customer_segment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diners per segment with local and alcohol shares."""
+    return customers.customer_segment_mix(_t(spark, tables_dir, "diners"))
+
+
+def rating_gap_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean order rating against mean review rating per diner segment."""
+    return customers.rating_gap_by_segment(_t(spark, tables_dir, "diners"), _t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "reviews"))
+
+
+def same_day_repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who most often order twice or more in a day."""
+    return customers.same_day_repeat_customers(_t(spark, tables_dir, "meal_orders"))
+
+
+def segment_mismatch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose recorded segment differs from the account's."""
+    return customers.segment_mismatch_audit(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "diners"))
+
+
+def channel_mix_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per segment split by channel."""
+    return customers.channel_mix_by_segment(_t(spark, tables_dir, "meal_orders"))
+
+
+def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile row per diner."""
+    return customers.customer_360(_t(spark, tables_dir, "diners"), _t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "reviews"))
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores."""
+    return customers.rfm_scores(_t(spark, tables_dir, "meal_orders"))
+
+
+def hourly_demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and party size by weekday and hour."""
+    return customers.hourly_demand_profile(_t(spark, tables_dir, "meal_orders"))
+
+
+def customer_lifespan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty repeat customers with the longest span of orders."""
+    return retention.customer_lifespan(_t(spark, tables_dir, "meal_orders"))
+
+
+def first_order_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers ordering again within 30 days of their first order."""
+    return retention.first_order_retention(_t(spark, tables_dir, "meal_orders"))
+
+
+def order_interval_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty customers with the shortest mean gap between orders."""
+    return retention.order_interval_stats(_t(spark, tables_dir, "meal_orders"))
+
+
+def days_to_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty diners who waited longest before their first order."""
+    return retention.days_to_first_order(_t(spark, tables_dir, "diners"), _t(spark, tables_dir, "meal_orders"))
+
+
+def churn_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churned and active customers per diner segment with mean lifetime revenue."""
+    return retention.churn_by_segment(_t(spark, tables_dir, "diners"), _t(spark, tables_dir, "meal_orders"))
+
+
+def customer_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last order, orders, active days and revenue per customer."""
+    return retention.customer_activity_summary(_t(spark, tables_dir, "meal_orders"))
+
+
+def customer_order_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since the previous order for every order of a known customer."""
+    return retention.customer_order_gaps(_t(spark, tables_dir, "meal_orders"))
+
+
+def cohort_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly cohorts and the share ordering in each later month."""
+    return retention.cohort_retention_matrix(_t(spark, tables_dir, "meal_orders"))
+
+
+def customer_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers still ordering k 30-day periods after their first order."""
+    return retention.customer_survival_curve(_t(spark, tables_dir, "meal_orders"))
+
+
+def staff_tenure_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headcount, staff still working and mean tenure per role."""
+    return staff.staff_tenure_by_role(_t(spark, tables_dir, "staff"))
+
+
+def staff_headcount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end headcount, hires and leavers per role."""
+    return staff.staff_headcount_by_month(_t(spark, tables_dir, "staff"))
+
+
+def customer_rating_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean review rating minus mean order rating per diner segment, columns read by position."""
+    from omakase.sources.tables import table_path
+
+    diners, orders, reviews = customers.read_rating_gap_inputs(
+        spark,
+        table_path(tables_dir, "diners"),
+        table_path(tables_dir, "meal_orders"),
+        table_path(tables_dir, "reviews"),
+    )
+    return customers.customer_rating_gap(diners, orders, reviews)

@@ -39,26 +39,26 @@ def top_n_per_group(
     return ranked.drop("_rank")
 
 
-def exact_ntile(
+def row_number_within(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str | Column],
-    buckets: int,
-    name: str,
+    name: str = "_rn",
+    size_col: str | None = "_n",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the NTILE(``buckets``) of each row within its ``by`` group.
-
-    Rows are numbered in ``order`` (ascending; it must make rows unique, so
-    add a key as the last column) and cut into consecutive tiles whose sizes
-    differ by at most one, larger tiles first, exactly as SQL NTILE does.
+    """Add ``name``: each row's 0-based position within its ``by`` group in ``order``.
 
-    A window over a whole group would sort that group in one task. Instead the
-    rows are range-partitioned on (by, order) and sorted across the cluster;
-    each row gets its index inside its partition, the table is checkpointed to
-    the shared checkpoint folder so those indices are fixed, and a small
-    table of per-(partition, group) counts turns local indices into group row
-    numbers. That table has at most partitions + groups rows.
+    ``order`` is ascending unless a column says otherwise and must make rows
+    unique within a group (end it with a key). A window over the group would
+    sort the whole group in one task, and a single customer or quarter can
+    hold a large share of all rows. Instead rows are range-partitioned on
+    (by, order) and sorted across the cluster; each row takes its index
+    inside its partition, the result is checkpointed to the shared checkpoint
+    folder so those indices stay fixed if tasks are retried, and a small table
+    of per-(partition, group) counts turns local indices into group
+    positions. That table has at most partitions + groups rows. With
+    ``size_col``, the group's row count is added too.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -81,20 +81,40 @@ def exact_ntile(
             F.sum("_cnt").over(grp.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
-        F.sum("_cnt").over(grp).alias("_n"),
+        F.sum("_cnt").over(grp).alias("_gsize"),
     )
     on = numbered["_pid"] == stats["_spid"]
     for c in by:
         on = on & numbered[c].eqNullSafe(stats[f"_s_{c}"])
-    joined = numbered.join(stats, on)
-    r = F.col("_offset") + F.col("_local") - F.col("_first")
-    n = F.col("_n")
+    joined = numbered.join(stats, on).withColumn(
+        name, F.col("_offset") + F.col("_local") - F.col("_first")
+    )
+    if size_col:
+        joined = joined.withColumn(size_col, F.col("_gsize"))
+    return joined.drop("_mid", "_pid", "_local", "_spid", "_first", "_offset", "_gsize", *[f"_s_{c}" for c in by])
+
+
+def exact_ntile(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str | Column],
+    buckets: int,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the NTILE(``buckets``) of each row within its ``by`` group.
+
+    Rows are numbered in ``order`` by ``row_number_within`` (so no group is
+    sorted in one task) and cut into consecutive tiles whose sizes differ by
+    at most one, larger tiles first, exactly as SQL NTILE does.
+    """
+    numbered = row_number_within(df, by, order, "_r", "_nn", partitions)
+    r = F.col("_r")
+    n = F.col("_nn")
     base = F.call_function("div", n, F.lit(buckets))
     rem = n - base * buckets
     big = rem * (base + 1)
     tile = F.when(r < big, F.call_function("div", r, base + 1) + 1).otherwise(
         rem + F.call_function("div", r - big, F.greatest(base, F.lit(1))) + 1
     )
-    return joined.withColumn(name, tile.cast("int")).drop(
-        "_mid", "_pid", "_local", "_spid", "_first", "_offset", "_n", *[f"_s_{c}" for c in by]
-    )
+    return numbered.withColumn(name, tile.cast("int")).drop("_r", "_nn")

@@ -66,3 +66,14 @@ def canonical_channel(expr: str) -> str:
     """SQL: channel trimmed, lower-cased, 'take away' as 'takeaway', empty as NULL."""
     t = f"lower(trim({expr}))"
     return f"(CASE WHEN {t} = 'take away' THEN 'takeaway' WHEN {t} = '' THEN NULL ELSE {t} END)"
+
+
+def ratio_units(num: str, den: str, places: int, num_scale: int = 0, den_scale: int = 0, times: int = 1) -> str:
+    """SQL for ``times * num / den`` rounded half away from zero, in whole 10**-places (HUGEINT)."""
+    n = f"CAST(({num}) * {10**num_scale} AS HUGEINT)"
+    d = f"CAST(({den}) * {10**den_scale} AS HUGEINT)"
+    shift = places + den_scale - num_scale
+    n_mult = times * (10**shift if shift >= 0 else 1)
+    d_mult = 10 ** (-shift) if shift < 0 else 1
+    q = f"((2 * abs({n}) * {n_mult} + abs({d}) * {d_mult}) // (2 * abs({d}) * {d_mult}))"
+    return f"(CASE WHEN {d} = 0 THEN NULL WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
