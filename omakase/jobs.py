@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omakase.plans import customers, menu, retention, revenue, staff, trends
+from omakase.plans import customers, menu, quality, retention, revenue, staff, trends
+from omakase.sources import conform
 from omakase.sources.tables import read_table
 
 
@@ -264,3 +265,48 @@ def customer_rating_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
         table_path(tables_dir, "reviews"),
     )
     return customers.customer_rating_gap(diners, orders, reviews)
+
+
+def order_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows failing each data-quality check across orders, sold units and reviews."""
+    return quality.order_quality_audit(
+        _t(spark, tables_dir, "meal_orders"),
+        _t(spark, tables_dir, "order_items"),
+        _t(spark, tables_dir, "reviews"),
+        _t(spark, tables_dir, "diners"),
+    )
+
+
+def reconcile_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's order-log revenue against the daily profit-and-loss sheet."""
+    return quality.reconcile_daily_revenue(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "daily_pnl"))
+
+
+def conform_meal_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed order log (invalid rows go to the quarantine output of ``conform``)."""
+    return conform.conform_meal_orders(_t(spark, tables_dir, "meal_orders"))[0]
+
+
+def conform_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sold units with normalised text, item key and known-order flag."""
+    return conform.conform_order_items(_t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "meal_orders"))[0]
+
+
+def conform_diners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diner accounts with boolean flags and dates."""
+    return conform.conform_diners(_t(spark, tables_dir, "diners"))[0]
+
+
+def conform_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews without exact repeats, with normalised text and known-order flag."""
+    return conform.conform_reviews(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "meal_orders"))[0]
+
+
+def conform_daily_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily sheet keyed by business_date with boolean flags."""
+    return conform.conform_daily_pnl(_t(spark, tables_dir, "daily_pnl"))[0]
+
+
+def conform_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staff list with parsed dates; impossible tenures quarantined."""
+    return conform.conform_staff(_t(spark, tables_dir, "staff"))[0]
