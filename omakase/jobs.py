@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omakase.plans import customers, menu, quality, retention, revenue, staff, trends
+from omakase.plans import approx, customers, menu, quality, retention, revenue, staff, trends
 from omakase.sources import conform
 from omakase.sources.tables import read_table
 
@@ -310,3 +310,28 @@ def conform_daily_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staff list with parsed dates; impossible tenures quarantined."""
     return conform.conform_staff(_t(spark, tables_dir, "staff"))[0]
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct ordering customers per month."""
+    return approx.approx_distinct_customers_monthly(_t(spark, tables_dir, "meal_orders"))
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order revenue per channel."""
+    return approx.approx_order_value_quantiles(_t(spark, tables_dir, "meal_orders"))
+
+
+def approx_heavy_hitter_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Menu items each making up at least one percent of units sold."""
+    return approx.approx_heavy_hitter_items(_t(spark, tables_dir, "order_items"))
+
+
+def approx_quarter_quartile_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate revenue quartile cut points per calendar quarter."""
+    return approx.approx_quarter_quartile_bounds(_t(spark, tables_dir, "meal_orders"))
+
+
+def approx_customer_spend_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of customer spend per order segment."""
+    return approx.approx_customer_spend_percentiles(_t(spark, tables_dir, "meal_orders"))
