@@ -29,11 +29,15 @@ def _percentiles(col: str, targets: list[float], names: list[str], dtype: str) -
 
 def approx_distinct_customers_monthly(meal_orders: DataFrame) -> DataFrame:
     """Approximate distinct ordering customers per month, with the exact distinct order count."""
-    rows = meal_orders.filter(F.col("date_").isNotNull() & F.col("customer_id").isNotNull())
-    return rows.groupBy(month_text(F.col("date_")).alias("month")).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("distinct_customers"),
-        F.count_distinct("order_id").alias("orders"),
+    rows = meal_orders.filter(F.col("date_").isNotNull() & F.col("customer_id").isNotNull()).select(
+        month_text(F.col("date_")).alias("month"), "order_id", "customer_id"
     )
+    # Exact distinct orders: dedup (month, order_id) map-side, then count per month.
+    orders = rows.select("month", "order_id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("orders"))
+    customers = rows.groupBy("month").agg(
+        F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("distinct_customers")
+    )
+    return customers.join(orders, "month").select("month", "distinct_customers", "orders")
 
 
 def approx_order_value_quantiles(meal_orders: DataFrame) -> DataFrame:
