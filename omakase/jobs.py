@@ -8,11 +8,17 @@ DataFrames, so they also run on tables read from CSV or from a catalog.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from omakase.plans import approx, customers, menu, quality, retention, revenue, staff, trends
 from omakase.sources import conform
-from omakase.sources.tables import read_table
+from omakase.session import checkpoint_dir
+from omakase.sources.tables import read_table, table_path
+from omakase.streaming import orders as streams
+from omakase.streaming import upsert
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -256,8 +262,6 @@ def staff_headcount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_rating_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean review rating minus mean order rating per diner segment, columns read by position."""
-    from omakase.sources.tables import table_path
-
     diners, orders, reviews = customers.read_rating_gap_inputs(
         spark,
         table_path(tables_dir, "diners"),
@@ -335,3 +339,95 @@ def approx_quarter_quartile_bounds(spark: SparkSession, tables_dir: str) -> Data
 def approx_customer_spend_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate percentiles of customer spend per order segment."""
     return approx.approx_customer_spend_percentiles(_t(spark, tables_dir, "meal_orders"))
+
+
+# --- upserts and streams ------------------------------------------------------
+# These run to completion over the table given, writing into a fresh folder
+# under the session's shared checkpoint folder, and return the final result.
+
+
+def _run_dir(spark: SparkSession, name: str) -> str:
+    return os.path.join(checkpoint_dir(spark), "omakase-runs", f"{name}-{uuid.uuid4().hex}")
+
+
+def _order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.read_order_stream(spark, streams.as_stream_path(table_path(tables_dir, "meal_orders")))
+
+
+def current_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the order log into a keyed current-orders table, one arrival year per batch."""
+    orders = _t(spark, tables_dir, "meal_orders")
+    table = upsert.current_orders_table(spark, os.path.join(_run_dir(spark, "current_orders_upsert"), "table"))
+    for until in upsert.arrival_batches(orders):
+        upsert.upsert_orders(table, orders, until)
+    return table.read()
+
+
+def stream_current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the order log into a table of current orders keyed by order_id."""
+    run = _run_dir(spark, "stream_current_orders")
+    query, table = streams.start_current_orders(_order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"))
+    query.awaitTermination()
+    return table.read()
+
+
+def stream_ingest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the order log into an append-only conformed orders table (invalid rows quarantined)."""
+    run = _run_dir(spark, "stream_ingest_orders")
+    query = streams.start_ingest_orders(_order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"))
+    query.awaitTermination()
+    return spark.read.parquet(os.path.join(run, "orders")).drop("batch")
+
+
+def stream_late_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the order log and divert records more than two days late into a quarantine table."""
+    run = _run_dir(spark, "stream_late_row_quarantine")
+    out = os.path.join(run, "late_rows")
+    query = streams.start_late_row_quarantine(_order_stream(spark, tables_dir), out, os.path.join(run, "_checkpoint"))
+    query.awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming daily order count, revenue and mean rating that follow order corrections."""
+    run = _run_dir(spark, "stream_daily_kpis")
+    query, table = streams.start_daily_kpis(_order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"))
+    query.awaitTermination()
+    return streams.read_daily_kpis(table)
+
+
+def stream_channel_revenue_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming hourly order count and revenue per channel, late records set aside."""
+    run = _run_dir(spark, "stream_channel_revenue_hourly")
+    query, table = streams.start_channel_windows(
+        _order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"), 60, 60
+    )
+    query.awaitTermination()
+    return streams.read_channel_windows(table)
+
+
+def stream_sliding_channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming one-hour revenue per channel in windows sliding every fifteen minutes."""
+    run = _run_dir(spark, "stream_sliding_channel_revenue")
+    query, table = streams.start_channel_windows(
+        _order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"), 60, 15
+    )
+    query.awaitTermination()
+    return streams.read_channel_windows(table)
+
+
+def stream_visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer visits (orders separated by three idle hours or more) from the streamed log."""
+    run = _run_dir(spark, "stream_visit_sessions")
+    query, table = streams.start_accepted_orders(_order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"))
+    query.awaitTermination()
+    return streams.visit_sessions(table.read())
+
+
+def stream_review_ratings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming daily review counts and ratings per source, repeated deliveries dropped."""
+    run = _run_dir(spark, "stream_review_ratings_daily")
+    stream = streams.read_review_stream(spark, streams.as_stream_path(table_path(tables_dir, "reviews")))
+    query, table = streams.start_review_ratings_daily(stream, run, os.path.join(run, "_checkpoint"))
+    query.awaitTermination()
+    return streams.read_review_ratings_daily(table)

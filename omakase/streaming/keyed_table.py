@@ -1,0 +1,133 @@
+"""A Parquet table keyed by columns, updated by idempotent per-batch merges.
+
+Rows live in hash buckets of the key. A merge rewrites only the buckets its
+updates touch, into a new folder named for the batch, then commits by writing
+a small manifest that maps every bucket to the folder holding its current
+rows. Readers follow the newest manifest, so a half-written batch is never
+seen. Replaying a batch (after a stop or a lost executor) merges into the
+state before that batch and rewrites the same folder and manifest, so the
+result is the same however often a batch is applied. Nothing is deleted.
+
+Two merge modes cover the jobs here: ``latest`` keeps, per key, the row with
+the greatest version column; ``sum`` adds measure columns per key.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from omakase.operators.versions import latest_version
+
+_BUCKET = "_bucket"
+
+
+class KeyedTable:
+    """A keyed Parquet table under ``root`` with ``buckets`` hash buckets."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType, buckets: int = 64):
+        self.spark = spark
+        self.root = root
+        self.keys = list(keys)
+        self.schema = schema
+        self.buckets = buckets
+
+    # manifests -----------------------------------------------------------
+    def _manifest_dir(self) -> str:
+        return os.path.join(self.root, "_manifests")
+
+    def manifests(self) -> list[dict]:
+        """Every committed manifest, oldest first."""
+        try:
+            rows = self.spark.read.text(os.path.join(self._manifest_dir(), "batch=*")).collect()
+        except AnalysisException:
+            return []
+        found = [json.loads(r.value) for r in rows]
+        return sorted(found, key=lambda m: m["batch"])
+
+    def manifest(self, before: int | None = None) -> dict:
+        """The newest manifest, or the newest one for a batch before ``before``."""
+        chosen: dict = {"batch": -1, "buckets": {}, "meta": {}}
+        for m in self.manifests():
+            if before is None or m["batch"] < before:
+                chosen = m
+        return chosen
+
+    def _commit(self, batch: int, buckets: dict, meta: dict) -> None:
+        text = json.dumps({"batch": batch, "buckets": buckets, "meta": meta}, sort_keys=True)
+        path = os.path.join(self._manifest_dir(), f"batch={batch}")
+        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+    # reading -------------------------------------------------------------
+    def _read_buckets(self, mapping: dict, only: Sequence[int] | None = None) -> DataFrame:
+        paths = [
+            os.path.join(self.root, f"v={v}", f"{_BUCKET}={b}")
+            for b, v in mapping.items()
+            if only is None or int(b) in only
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The table as of the newest committed batch."""
+        return self._read_buckets(self.manifest()["buckets"])
+
+    def meta(self) -> dict:
+        """Metadata saved with the newest commit (such as a high-water mark)."""
+        return self.manifest().get("meta", {})
+
+    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
+        """Current rows (as of before batch ``before``) for the given key rows."""
+        mapping = self.manifest(before=before)["buckets"]
+        tagged = self.bucket_of(keys.select(*self.keys).distinct())
+        touched = sorted(r[0] for r in tagged.select(_BUCKET).distinct().collect())
+        return self._read_buckets(mapping, touched).join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+
+    # merging -------------------------------------------------------------
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+
+    def merge(
+        self,
+        updates: DataFrame,
+        batch: int,
+        how: str = "latest",
+        version: str | None = None,
+        measures: Sequence[str] = (),
+        meta: dict | None = None,
+    ) -> None:
+        """Merge ``updates`` as batch number ``batch`` and commit it.
+
+        ``how='latest'`` keeps the row with the greatest ``version`` per key;
+        ``how='sum'`` adds ``measures`` per key. The state merged into is the
+        one committed before ``batch``, which makes replays idempotent.
+        """
+        base = self.manifest(before=batch)
+        tagged = self.bucket_of(updates.select(*self.schema.fieldNames()))
+        touched = sorted(r[0] for r in tagged.select(_BUCKET).distinct().collect())
+        mapping = dict(base["buckets"])
+        if touched:
+            current = self.bucket_of(self._read_buckets(mapping, touched))
+            combined = current.unionByName(tagged)
+            if how == "latest":
+                merged = latest_version(combined, self.keys, version)
+            elif how == "sum":
+                others = [c for c in self.schema.fieldNames() if c not in self.keys and c not in measures]
+                merged = combined.groupBy(*self.keys, _BUCKET).agg(
+                    *[F.sum(m).cast(self.schema[m].dataType).alias(m) for m in measures],
+                    *[F.max(c).alias(c) for c in others],
+                )
+            else:
+                raise ValueError(f"unknown merge mode {how!r}")
+            out = os.path.join(self.root, f"v={batch}")
+            merged.select(*self.schema.fieldNames(), _BUCKET).write.mode("overwrite").partitionBy(_BUCKET).parquet(out)
+            for b in touched:
+                mapping[str(b)] = batch
+        self._commit(batch, mapping, {**base.get("meta", {}), **(meta or {})})
