@@ -78,11 +78,11 @@ def approx_heavy_hitter_items(order_items: DataFrame, min_share: float = 0.01) -
     Per-item counts are combined map-side, so even an item with a large share
     of all rows reaches the shuffle as one partial count per partition; the
     counts are therefore exact, which is within any error bound. The total
-    is one global aggregate joined as a single broadcast row.
+    is one global aggregate used as a scalar subquery.
     """
     counts = order_items.groupBy("item").agg(F.count(F.lit(1)).alias("units"))
-    total = order_items.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    joined = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    total = order_items.agg(F.count(F.lit(1)).alias("_n")).scalar()
+    joined = counts.withColumn("_n", total)
     return (
         joined.withColumn("share", F.col("units") / F.col("_n"))
         .filter(F.col("share") >= min_share)

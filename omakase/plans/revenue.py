@@ -116,14 +116,14 @@ FROM cur WHERE delivery_fee > 0 GROUP BY channel ORDER BY delivery_orders DESC
 def high_value_orders(meal_orders: DataFrame, multiple: int = 2, min_rating: int = 4) -> DataFrame:
     """Well-rated orders whose revenue exceeds ``multiple`` times the mean order revenue.
 
-    The mean is one global aggregate, attached to every order by a broadcast
-    join of that single row. The threshold test is done in exact arithmetic:
+    The mean is one global aggregate, attached to every order as a scalar
+    subquery. The threshold test is done in exact arithmetic:
     ``revenue * count > multiple * sum``.
     """
     cur = current_orders(meal_orders)
-    # One global aggregate: exactly one row, so broadcasting it is always safe.
-    stats = cur.agg(F.sum("revenue").alias("_sum"), F.count("revenue").alias("_n")).withColumn("_one", F.lit(1))
-    joined = cur.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one")
+    # Scalar subqueries: Spark runs the global aggregate once and inlines the value.
+    stats = cur.agg(F.sum("revenue").alias("_sum"), F.count("revenue").alias("_n"))
+    joined = cur.withColumn("_sum", stats.select("_sum").scalar()).withColumn("_n", stats.select("_n").scalar())
     keep = (
         F.col("revenue").cast("decimal(38,2)") * F.col("_n").cast("decimal(38,0)")
         > F.lit(multiple).cast("decimal(38,0)") * F.col("_sum").cast("decimal(38,2)")
