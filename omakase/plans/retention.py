@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omakase.functions import double_ratio, exact_mean, month_text, months_between_whole, parse_iso_date, round_ratio
-from omakase.operators.ranking import row_number_within
+from omakase.operators.activity import activity_summary, event_gaps
 from omakase.operators.versions import current_orders
 from omakase.plans import sqltext as q
 
@@ -222,13 +222,16 @@ FROM l JOIN diners d ON l.customer_id = d.customer_id GROUP BY d.segment ORDER B
 def customer_activity_summary(meal_orders: DataFrame) -> DataFrame:
     """First and last order, order count, active days and revenue for every ordering customer."""
     cur = current_orders(meal_orders).filter(F.col("customer_id").isNotNull())
-    return cur.groupBy("customer_id").agg(
-        F.min("date_").alias("first_order_date"),
-        F.max("date_").alias("last_order_date"),
-        F.count(F.lit(1)).alias("order_count"),
-        F.count_distinct("date_").alias("active_days"),
-        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
-        double_ratio(F.sum("party_size"), F.count("party_size")).alias("avg_party_size"),
+    summary = activity_summary(cur, "customer_id", "date_", "revenue", prefix="_")
+    party = cur.groupBy("customer_id").agg(double_ratio(F.sum("party_size"), F.count("party_size")).alias("avg_party_size"))
+    return summary.join(party, "customer_id").select(
+        "customer_id",
+        F.col("_first_date").alias("first_order_date"),
+        F.col("_last_date").alias("last_order_date"),
+        F.col("_count").alias("order_count"),
+        F.col("_active_days").alias("active_days"),
+        F.col("_total").cast("decimal(28,2)").alias("total_revenue"),
+        "avg_party_size",
     )
 
 
@@ -249,20 +252,17 @@ def customer_order_gaps(meal_orders: DataFrame) -> DataFrame:
     position - 1), whose keys spread even the busiest customer evenly.
     """
     cur = _dated(meal_orders).select("customer_id", "order_id", "date_", "ordered_at")
-    numbered = row_number_within(cur, ["customer_id"], ["date_", "ordered_at", "order_id"], "_seq", None)
-    prev = numbered.select(
-        "customer_id",
-        (F.col("_seq") + 1).alias("_seq"),
-        F.col("order_id").alias("previous_order_id"),
-        F.col("date_").alias("_prev_date"),
+    gaps = event_gaps(
+        cur, "customer_id", ["date_", "ordered_at", "order_id"], "date_", "order_id",
+        seq_col="order_seq", prev_col="previous_order_id", gap_col="days_since_previous",
     )
-    return numbered.join(prev, ["customer_id", "_seq"], "left").select(
+    return gaps.select(
         "customer_id",
         "order_id",
         F.col("date_").alias("order_date"),
-        (F.col("_seq") + 1).cast("int").alias("order_seq"),
+        "order_seq",
         "previous_order_id",
-        F.datediff("date_", "_prev_date").cast("int").alias("days_since_previous"),
+        "days_since_previous",
     )
 
 

@@ -102,10 +102,10 @@ def _typed_by_name(df: DataFrame, table: str) -> DataFrame:
             value = F.when(t.isin("true", "1"), F.lit(1)).when(t.isin("false", "0"), F.lit(0))
         elif field.dataType.simpleString() == "string":
             value = raw.cast("string")
+        elif dict(df.dtypes)[source] == "string":
+            value = F.trim(raw).try_cast(field.dataType)
         else:
-            value = F.try_cast(F.trim(raw.cast("string")), field.dataType) if dict(
-                df.dtypes
-            )[source] == "string" else raw.cast(field.dataType)
+            value = raw.cast(field.dataType)
         cols.append(value.alias(field.name))
     return df.select(*cols)
 
