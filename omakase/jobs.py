@@ -431,3 +431,8 @@ def stream_review_ratings_daily(spark: SparkSession, tables_dir: str) -> DataFra
     query, table = streams.start_review_ratings_daily(stream, run, os.path.join(run, "_checkpoint"))
     query.awaitTermination()
     return streams.read_review_ratings_daily(table)
+
+
+def revenue_exponential_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Level-and-trend exponential smoothing of daily revenue with one-step forecasts."""
+    return trends.revenue_exponential_smoothing(_t(spark, tables_dir, "daily_pnl"))
