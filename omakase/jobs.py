@@ -436,3 +436,18 @@ def stream_review_ratings_daily(spark: SparkSession, tables_dir: str) -> DataFra
 def revenue_exponential_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level-and-trend exponential smoothing of daily revenue with one-step forecasts."""
     return trends.revenue_exponential_smoothing(_t(spark, tables_dir, "daily_pnl"))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late order records reach the log, by arrival month and lateness band."""
+    return quality.late_arrival_report(_t(spark, tables_dir, "meal_orders"))
+
+
+def review_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, reviewed orders, coverage and review against order ratings."""
+    return quality.review_coverage_by_month(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "reviews"))
+
+
+def item_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Support, confidence and lift of items sold together in an order."""
+    return menu.item_pair_affinity(_t(spark, tables_dir, "order_items"))

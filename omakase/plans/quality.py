@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from omakase.functions import double_ratio, round_ratio
 from omakase.operators.versions import current_orders
 from omakase.plans import sqltext as q
 
@@ -171,3 +172,117 @@ SELECT coalesce(d.business_date, p.date) AS business_date, CAST(coalesce(d.k, 0)
        CAST(p.gross_revenue - CAST(coalesce(d.rev, 0) AS DECIMAL(28,2)) AS DECIMAL(29,2)) AS difference
 FROM d FULL JOIN daily_pnl p ON d.business_date = p.date ORDER BY business_date
 """
+
+
+# Lateness bands of an order record: (name, lower bound in hours). Each band
+# holds its lower bound and excludes the next band's; negative lateness falls
+# in the first band.
+LATENESS_BANDS: list[tuple[str, int]] = [
+    ("under 1h", 0),
+    ("1h to 1d", 1),
+    ("1d to 10d", 24),
+    ("10d to 30d", 240),
+    ("30d and over", 720),
+]
+
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def _lateness_band(micros: Column) -> Column:
+    band = F.lit(LATENESS_BANDS[0][0])
+    for name, hours in LATENESS_BANDS[1:]:
+        band = F.when(micros >= F.lit(hours * _MICROS_PER_HOUR), F.lit(name)).otherwise(band)
+    return band
+
+
+def late_arrival_report(meal_orders: DataFrame) -> DataFrame:
+    """How late order records reach the log, per arrival month and lateness band.
+
+    Reads every row of the log, repeats and later versions included, since the
+    question is about the feed rather than the orders. Lateness is measured in
+    whole microseconds between the two wall-clock timestamps, so no time zone
+    enters. One aggregate with map-side partial counts; the distinct order
+    count is exact.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.col("ordered_at"), F.col("ingested_at"))
+    rows = meal_orders.select(
+        F.date_format("ingested_at", "yyyy-MM").alias("arrival_month"),
+        _lateness_band(micros).alias("band"),
+        "order_id",
+        micros.alias("_micros"),
+    )
+    return rows.groupBy("arrival_month", "band").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("order_id").alias("distinct_orders"),
+        (F.max("_micros").cast("double") / F.lit(float(_MICROS_PER_HOUR))).alias("max_lateness_hours"),
+    )
+
+
+def _band_sql(micros: str) -> str:
+    cases = " ".join(
+        f"WHEN {micros} >= {hours * _MICROS_PER_HOUR} THEN '{name}'" for name, hours in reversed(LATENESS_BANDS[1:])
+    )
+    return f"(CASE {cases} ELSE '{LATENESS_BANDS[0][0]}' END)"
+
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH r AS (
+  SELECT strftime(ingested_at, '%Y-%m') AS arrival_month, order_id,
+         epoch_us(ingested_at) - epoch_us(ordered_at) AS micros
+  FROM meal_orders
+)
+SELECT arrival_month, {_band_sql("micros")} AS band, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS distinct_orders,
+       CAST(max(micros) AS DOUBLE) / {float(_MICROS_PER_HOUR)} AS max_lateness_hours
+FROM r GROUP BY 1, 2
+"""
+
+
+def review_coverage_by_month(meal_orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per month of the current orders: orders, reviewed orders, coverage and both mean ratings.
+
+    Reviews are first collapsed to one row per order (rows, rating sum and
+    count), so an order reviewed many times costs one row in the join and
+    every review row still counts in the review mean.
+    """
+    cur = current_orders(meal_orders).filter(F.col("date_").isNotNull())
+    per_order = reviews.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum("rating").alias("_rev_sum"),
+        F.count("rating").alias("_rev_n"),
+    ).withColumn("_reviewed", F.lit(True))
+    joined = cur.select("order_id", F.date_format("date_", "yyyy-MM").alias("month"), "rating").join(
+        per_order, "order_id", "left"
+    )
+    reviewed = F.col("_reviewed").isNotNull()
+    agg = joined.groupBy("month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(reviewed, 1)).alias("reviewed_orders"),
+        F.sum("_rev_sum").alias("_rs"),
+        F.sum("_rev_n").alias("_rn"),
+        F.sum(F.when(reviewed, F.col("rating"))).alias("_os"),
+        F.count(F.when(reviewed, F.col("rating"))).alias("_on"),
+    )
+    return agg.select(
+        "month",
+        "orders",
+        "reviewed_orders",
+        round_ratio(F.col("reviewed_orders"), F.col("orders"), 2, times=100).alias("coverage_pct"),
+        double_ratio(F.col("_rs"), F.col("_rn")).alias("avg_review_rating"),
+        double_ratio(F.col("_os"), F.col("_on")).alias("avg_order_rating"),
+    )
+
+
+REVIEW_COVERAGE_BY_MONTH_SQL = f"""
+WITH cur AS ({q.current_orders()}),
+o AS (SELECT order_id, strftime(date_, '%Y-%m') AS month, rating FROM cur WHERE date_ IS NOT NULL),
+rv AS (SELECT order_id, sum(rating) AS rs, count(rating) AS rn FROM reviews WHERE order_id IS NOT NULL GROUP BY 1),
+j AS (SELECT o.*, rv.order_id IS NOT NULL AS reviewed, rv.rs, rv.rn FROM o LEFT JOIN rv USING (order_id))
+SELECT month, CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILTER (WHERE reviewed) AS BIGINT) AS reviewed_orders,
+       {q.exact_round("count(*) FILTER (WHERE reviewed)", "count(*)", 2, times=100)} AS coverage_pct,
+       CASE WHEN sum(rn) = 0 OR sum(rn) IS NULL THEN NULL ELSE CAST(sum(rs) AS DOUBLE) / CAST(sum(rn) AS DOUBLE) END
+         AS avg_review_rating,
+       CASE WHEN count(rating) FILTER (WHERE reviewed) = 0 THEN NULL
+            ELSE CAST(sum(rating) FILTER (WHERE reviewed) AS DOUBLE)
+                 / CAST(count(rating) FILTER (WHERE reviewed) AS DOUBLE) END AS avg_order_rating
+FROM j GROUP BY month
+"""

@@ -19,7 +19,8 @@ BATCH_JOBS = [
     "channel_mix_by_segment", "customer_360", "hourly_demand_profile", "customer_lifespan",
     "first_order_retention", "order_interval_stats", "days_to_first_order", "churn_by_segment",
     "customer_activity_summary", "cohort_retention_matrix", "customer_survival_curve", "staff_tenure_by_role",
-    "staff_headcount_by_month", "order_quality_audit", "reconcile_daily_revenue", "conform_meal_orders",
+    "staff_headcount_by_month", "order_quality_audit", "late_arrival_report", "review_coverage_by_month",
+    "item_pair_affinity", "reconcile_daily_revenue", "conform_meal_orders",
     "conform_order_items", "conform_diners", "conform_reviews", "conform_daily_pnl", "conform_staff",
     "approx_distinct_customers_monthly", "approx_order_value_quantiles", "approx_heavy_hitter_items",
     "approx_quarter_quartile_bounds", "approx_customer_spend_percentiles",
