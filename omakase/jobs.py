@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omakase.plans import approx, customers, menu, quality, retention, revenue, staff, trends
+from omakase.plans import approx, customers, menu, models, quality, retention, revenue, staff, trends
 from omakase.sources import conform
 from omakase.session import checkpoint_dir
 from omakase.sources.tables import read_table, table_path
@@ -451,3 +451,43 @@ def review_coverage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_pair_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Support, confidence and lift of items sold together in an order."""
     return menu.item_pair_affinity(_t(spark, tables_dir, "order_items"))
+
+
+def customer_kmeans_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five customer clusters on standardised recency, frequency and spend."""
+    return models.customer_kmeans_clusters(_t(spark, tables_dir, "meal_orders"))
+
+
+def churn_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each customer orders nothing in the 90 days after mid-2024."""
+    scored = models.churn_propensity_model(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "diners"))
+    return scored.select("customer_id", "probability")
+
+
+def review_rating_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a review from 2023 on rates the order 4 or more, from its text."""
+    return models.review_rating_classifier(_t(spark, tables_dir, "reviews")).select("order_id", "review_date", "probability")
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily gross revenue forecast for November and December 2024, with the actuals."""
+    return models.daily_revenue_forecast(_t(spark, tables_dir, "daily_pnl"))
+
+
+def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten recommended menu items per customer from purchase behaviour."""
+    return models.item_recommendations(_t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "meal_orders"))
+
+
+def customer_ltv_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted revenue of each customer over the twelve months after the log ends."""
+    return models.customer_ltv_prediction(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "diners")).select(
+        "customer_id", "predicted_revenue"
+    )
+
+
+def order_rating_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated guest rating of every current order that has none."""
+    return models.order_rating_imputation(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "reviews")).select(
+        "order_id", "imputed_rating"
+    )
