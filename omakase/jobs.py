@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omakase.plans import approx, customers, menu, models, quality, retention, revenue, staff, trends
+from omakase.plans import approx, customers, menu, models, operations, quality, retention, revenue, staff, trends
 from omakase.sources import conform
 from omakase.session import checkpoint_dir
 from omakase.sources.tables import read_table, table_path
@@ -491,3 +491,28 @@ def order_rating_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.order_rating_imputation(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "reviews")).select(
         "order_id", "imputed_rating"
     )
+
+
+def promo_code_effectiveness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per promo code, and for orders without one: orders, revenue, discount and rating."""
+    return operations.promo_code_effectiveness(_t(spark, tables_dir, "meal_orders"))
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, revenue and tip rate per month, payment method and channel."""
+    return operations.payment_method_mix(_t(spark, tables_dir, "meal_orders"))
+
+
+def wait_time_vs_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean guest rating and share of low ratings per channel and waiting-time band."""
+    return operations.wait_time_vs_rating(_t(spark, tables_dir, "meal_orders"))
+
+
+def table_turnover_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seated orders per table and hour, with mean party size and wait."""
+    return operations.table_turnover_by_hour(_t(spark, tables_dir, "meal_orders"))
+
+
+def labor_cost_ratio_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labour, food and prime cost as shares of gross revenue per month of the daily sheet."""
+    return operations.labor_cost_ratio_by_month(_t(spark, tables_dir, "daily_pnl"))
