@@ -94,6 +94,21 @@ class KeyedTable:
     def bucket_of(self, df: DataFrame) -> DataFrame:
         return df.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
 
+    def touched_buckets(self, updates: DataFrame, version: str) -> tuple[list[int], object]:
+        """The buckets ``updates`` fall in and the greatest ``version`` among them, in one pass.
+
+        The result has at most one row per bucket, so collecting it is bounded
+        by the bucket count, not by the data.
+        """
+        stats = (
+            self.bucket_of(updates.select(*self.keys, version))
+            .groupBy(_BUCKET)
+            .agg(F.max(version).alias("_newest"))
+            .collect()
+        )
+        newest = [r["_newest"] for r in stats if r["_newest"] is not None]
+        return sorted(r[_BUCKET] for r in stats), (max(newest) if newest else None)
+
     def merge(
         self,
         updates: DataFrame,
@@ -102,16 +117,22 @@ class KeyedTable:
         version: str | None = None,
         measures: Sequence[str] = (),
         meta: dict | None = None,
+        base: dict | None = None,
+        touched: Sequence[int] | None = None,
     ) -> None:
         """Merge ``updates`` as batch number ``batch`` and commit it.
 
         ``how='latest'`` keeps the row with the greatest ``version`` per key;
         ``how='sum'`` adds ``measures`` per key. The state merged into is the
-        one committed before ``batch``, which makes replays idempotent.
+        one committed before ``batch``, which makes replays idempotent. A
+        caller that already holds that manifest (``base``) or the buckets the
+        updates fall in (``touched``) may pass them to save a pass each.
         """
-        base = self.manifest(before=batch)
+        if base is None:
+            base = self.manifest(before=batch)
         tagged = self.bucket_of(updates.select(*self.schema.fieldNames()))
-        touched = sorted(r[0] for r in tagged.select(_BUCKET).distinct().collect())
+        if touched is None:
+            touched = sorted(r[0] for r in tagged.select(_BUCKET).distinct().collect())
         mapping = dict(base["buckets"])
         if touched:
             current = self.bucket_of(self._read_buckets(mapping, touched))

@@ -39,18 +39,20 @@ def upsert_orders(table: KeyedTable, meal_orders: DataFrame, until: dt.datetime
     with NULL order_id are dropped. Returns the batch number committed, or
     None when there was nothing to apply.
     """
-    hwm = table.meta().get("hwm")
+    base = table.manifest()
+    hwm = base.get("meta", {}).get("hwm")
     rows = meal_orders.filter(F.col("order_id").isNotNull() & F.col("ingested_at").isNotNull())
     if hwm:
         rows = rows.filter(F.col("ingested_at") > F.lit(hwm).cast("timestamp_ntz"))
     if until is not None:
         rows = rows.filter(F.col("ingested_at") <= F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz"))
     rows = rows.withColumnRenamed("date_", "order_date")
-    newest = rows.agg(F.max("ingested_at").cast("string").alias("m")).collect()[0]["m"]
+    touched, newest = table.touched_buckets(rows, "ingested_at")
     if newest is None:
         return None
-    batch = table.manifest()["batch"] + 1
-    table.merge(rows, batch, how="latest", version="ingested_at", meta={"hwm": newest})
+    batch = base["batch"] + 1
+    meta = {"hwm": newest.isoformat(sep=" ")}
+    table.merge(rows, batch, how="latest", version="ingested_at", meta=meta, base=base, touched=touched)
     return batch
 
 
