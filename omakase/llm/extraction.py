@@ -7,6 +7,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -144,7 +145,7 @@ def _inside(node: Node | None, kept: set[int]) -> bool:
     return False
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def extracted_text(pages: pd.Series) -> pd.Series:
     """Main text of each whole page."""
     return pd.Series([main_text(x) for x in pages], dtype=object)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omakase.llm.components import connected_components, spanning_forest
-from omakase.llm.storage import save
+from omakase.llm.storage import broadcast_if_small, save
 
 SHARD_SIZE = 4096
 SAMPLE = 50_000
@@ -174,3 +174,21 @@ def near_copies(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     return marked.join(named.select("fingerprint", "component_id"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_copies(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each group of near copies: the one with the smallest doc_id.
+
+    All columns stay. Rows that share a doc_id stay or go together, and of rows
+    with the same doc_id and text one is kept. Rows without a doc_id stay. For
+    other odd rows see ``near_copies``.
+    """
+    groups = near_copies(docs, shingle, bits)
+    # Short lists of ids decide, so that the texts needn't be shuffled.
+    marked = save(groups.groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count("*").alias("n")).where("doc_id <> least OR n > 1"), "copies")
+    dropped, repeated = marked.where("doc_id <> least").select("doc_id"), marked.where("doc_id = least").select("doc_id")
+    left = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return left
+    once = left.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return left.join(broadcast_if_small(repeated), "doc_id", "left_anti").select(*docs.columns).unionByName(once)

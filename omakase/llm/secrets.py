@@ -7,8 +7,9 @@ import re
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-SPANS = "array<struct<kind: string, start: int, end: int>>"
+SPANS = T.ArrayType(T.StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
 KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -82,7 +83,7 @@ def secret_spans(texts: pd.Series) -> pd.Series:
     return pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t)] for t in texts], dtype=object)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def redacted(texts: pd.Series) -> pd.Series:
     """Each whole text without its secrets; NULL stays NULL."""
     return pd.Series([redact(t) for t in texts], dtype=object)

@@ -1,10 +1,11 @@
-"""Intermediate tables in the folder that the cluster shares."""
+"""Intermediate tables in the folder that the cluster shares, and joins with checked sizes."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from omakase.session import checkpoint_dir
 
@@ -19,3 +20,8 @@ def save(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Mark ``df`` for a broadcast join if it has at most ``most_rows`` (narrow) rows; else leave the join to Spark."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
