@@ -27,6 +27,8 @@ COUNT_SCHEMA = "language string, gram int, n double"
 TEXT_WEIGHT = 1 / 3
 # The likelihood of a text without a language: every trigram as likely as any other.
 NONE = "none"
+# How much of a language's probability goes to all trigrams alike.
+UNSEEN = 0.05
 SMOOTHING = 5.0
 DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?\s*([A-Za-z]+)", re.IGNORECASE)
 
@@ -59,12 +61,12 @@ class TextModel:
 
     def __init__(self, counts: pd.DataFrame):
         self.languages = sorted(counts["language"].unique())
-        table = np.full((len(self.languages) + 1, GRAMS), 0.02)
+        table = np.full((len(self.languages) + 1, GRAMS), 1 / GRAMS)
         for i, language in enumerate(self.languages):
             own = counts[counts["language"] == language]
-            table[i, own["gram"]] += own["n"]
-        table[-1] = 1
-        self.table = np.ascontiguousarray(np.log(table / table.sum(axis=1, keepdims=True)).T.astype(np.float32))
+            table[i] *= UNSEEN
+            table[i, own["gram"]] += (1 - UNSEEN) * own["n"] / own["n"].sum()
+        self.table = np.ascontiguousarray(np.log(table).T.astype(np.float32))
 
     def evidence(self, text: str | None) -> list[float]:
         """Weighted log-likelihood of the text in each language and in none; empty without letters."""
@@ -77,11 +79,11 @@ class TextModel:
         return ((total - total.max()) * TEXT_WEIGHT).tolist()
 
 
-def learn(texts: DataFrame, sample_rows: int = SAMPLE_ROWS, least_share: float = 0.002) -> TextModel:
+def learn(texts: DataFrame, sample_rows: int = SAMPLE_ROWS, least_rows: int = 5) -> TextModel:
     """Trigram counts by declared language, from about ``sample_rows`` rows of ``texts`` (id, text, declared).
 
     The sample is spread evenly by id and takes whole texts. Languages declared by
-    less than ``least_share`` of it are left out as slips.
+    fewer than ``least_rows`` of its rows are left out as slips.
     """
     labelled = texts.where("declared IS NOT NULL")
     every = max(1, labelled.count() // sample_rows)
@@ -99,8 +101,8 @@ def learn(texts: DataFrame, sample_rows: int = SAMPLE_ROWS, least_share: float =
             some = np.flatnonzero(own)
             yield pd.DataFrame({"language": declared, "gram": some.astype(np.int32), "n": own[some]})
 
-    rows = sample.groupBy("declared").count().orderBy(F.desc("count")).limit(500).toPandas()
-    kept = rows[rows["count"] >= least_share * rows["count"].sum()]["declared"].tolist()
+    # A code has two or three letters, which bounds their number.
+    kept = [r["declared"] for r in sample.groupBy("declared").count().where(F.col("count") >= least_rows).collect()]
     counted = sample.where(F.col("declared").isin(kept)).select("text", "declared").mapInPandas(count, COUNT_SCHEMA)
     return TextModel(counted.groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas())
 
