@@ -146,12 +146,13 @@ class Classifier:
 def train(docs: DataFrame, text_sample: int = TEXT_SAMPLE) -> Classifier:
     """Fit the classifier on notices made from the templates, and on ordinary paragraphs.
 
-    The ordinary ones are the first lines in hash order of documents, at most
-    ``text_sample`` of them, without those that match a template.
+    The ordinary ones are the last lines of about ``text_sample`` documents, spread
+    evenly, without those that match a template.
     """
-    line = F.split(F.col("text").cast("string"), r"\R")
-    lines = docs.select(F.element_at(line, -1).alias("line"), F.xxhash64("doc_id", "text").alias("h")).where("length(line) BETWEEN 1 AND 2000")
-    texts = [r["line"] for r in lines.orderBy("h").limit(text_sample).collect()]
+    every = max(1, docs.count() // text_sample)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    lines = sample.select(F.element_at(F.split(F.col("text").cast("string"), r"\R"), -1).alias("line"))
+    texts = sorted(r["line"] for r in lines.where("length(line) BETWEEN 1 AND 2000").collect())
     notices = [set(words_of(t)) for those in (*TEMPLATES.values(), UNNAMED) for t in those]
     frame = examples([t for t in texts if not any(match(set(words_of(t)), n) >= LEAST_MATCH for n in notices)])
     families = [*TEMPLATES, UNKNOWN, TEXT]
