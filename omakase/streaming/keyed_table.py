@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -42,22 +43,21 @@ class KeyedTable:
     def _manifest_dir(self) -> str:
         return os.path.join(self.root, "_manifests")
 
-    def manifests(self) -> list[dict]:
-        """Every committed manifest, oldest first."""
+    def batches(self) -> list[int]:
+        """Numbers of all committed batches, oldest first, from the file listing alone."""
         try:
-            rows = self.spark.read.text(os.path.join(self._manifest_dir(), "batch=*")).collect()
+            files = self.spark.read.text(self._manifest_dir()).inputFiles()
         except AnalysisException:
             return []
-        found = [json.loads(r.value) for r in rows]
-        return sorted(found, key=lambda m: m["batch"])
+        return sorted({int(re.search(r"batch=(\d+)", f)[1]) for f in files})
 
     def manifest(self, before: int | None = None) -> dict:
-        """The newest manifest, or the newest one for a batch before ``before``."""
-        chosen: dict = {"batch": -1, "buckets": {}, "meta": {}}
-        for m in self.manifests():
-            if before is None or m["batch"] < before:
-                chosen = m
-        return chosen
+        """The newest manifest, or the newest one for a batch before ``before``; no other is read."""
+        earlier = [b for b in self.batches() if before is None or b < before]
+        if not earlier:
+            return {"batch": -1, "buckets": {}, "meta": {}}
+        path = os.path.join(self._manifest_dir(), f"batch={earlier[-1]}")
+        return json.loads(self.spark.read.text(path).first()["value"])
 
     def _commit(self, batch: int, buckets: dict, meta: dict) -> None:
         text = json.dumps({"batch": batch, "buckets": buckets, "meta": meta}, sort_keys=True)
@@ -136,9 +136,10 @@ class KeyedTable:
         mapping = dict(base["buckets"])
         if touched:
             current = self.bucket_of(self._read_buckets(mapping, touched))
-            combined = current.unionByName(tagged)
+            # One shuffle by bucket serves the merge and the write: each bucket is one file.
+            combined = current.unionByName(tagged).repartition(len(touched), _BUCKET)
             if how == "latest":
-                merged = latest_version(combined, self.keys, version)
+                merged = latest_version(combined, [_BUCKET, *self.keys], version)
             elif how == "sum":
                 others = [c for c in self.schema.fieldNames() if c not in self.keys and c not in measures]
                 merged = combined.groupBy(*self.keys, _BUCKET).agg(

@@ -1,9 +1,7 @@
-"""Batch upsert of order records into a current-orders table, restartable by high-water mark."""
+"""Batch upsert of order records into a current-orders table, restartable after any batch."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,33 +28,30 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1
 """
 
 
-def upsert_orders(table: KeyedTable, meal_orders: DataFrame, until: dt.datetime | None = None) -> int | None:
-    """Apply the order records that arrived after the table's high-water mark (up to ``until``).
+def upsert_orders(table: KeyedTable, meal_orders: DataFrame) -> int | None:
+    """Merge every order record given into the table; the latest version of each order stays.
 
-    The high-water mark (greatest ingested_at applied) is committed with the
-    merge. Rerunning with the same input finds nothing new and changes
-    nothing; a run stopped before its commit is redone by the next run. Rows
-    with NULL order_id are dropped. Returns the batch number committed, or
-    None when there was nothing to apply.
+    Records may come in any order and any number of times: ties and older
+    versions lose against what is stored, whatever batch they are in. The
+    high-water mark (greatest ingested_at applied) is committed with the merge
+    and tells how far the table has come; it never rejects a record. A run
+    stopped before its commit leaves the table as it was. Rows with NULL
+    order_id are dropped. Returns the batch number committed, or None when
+    there was nothing to apply.
     """
     base = table.manifest()
-    hwm = base.get("meta", {}).get("hwm")
-    rows = meal_orders.filter(F.col("order_id").isNotNull() & F.col("ingested_at").isNotNull())
-    if hwm:
-        rows = rows.filter(F.col("ingested_at") > F.lit(hwm).cast("timestamp_ntz"))
-    if until is not None:
-        rows = rows.filter(F.col("ingested_at") <= F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz"))
-    rows = rows.withColumnRenamed("date_", "order_date")
+    rows = meal_orders.filter(F.col("order_id").isNotNull()).withColumnRenamed("date_", "order_date")
     touched, newest = table.touched_buckets(rows, "ingested_at")
-    if newest is None:
+    if not touched:
         return None
     batch = base["batch"] + 1
-    meta = {"hwm": newest.isoformat(sep=" ")}
-    table.merge(rows, batch, how="latest", version="ingested_at", meta=meta, base=base, touched=touched)
+    marks = [m for m in (base["meta"].get("hwm"), newest and newest.isoformat(sep=" ")) if m]
+    table.merge(rows, batch, how="latest", version="ingested_at", meta={"hwm": max(marks, default=None)}, base=base, touched=touched)
     return batch
 
 
-def arrival_batches(meal_orders: DataFrame) -> list[dt.datetime]:
-    """Batch ends that split the log by calendar year of arrival (one boundary per year present)."""
-    years = sorted(r[0] for r in meal_orders.select(F.year("ingested_at")).distinct().collect() if r[0] is not None)
-    return [dt.datetime(y, 12, 31, 23, 59, 59, 999999) for y in years]
+def arrival_batches(meal_orders: DataFrame) -> list[DataFrame]:
+    """The log split by calendar year of arrival, oldest first; records without an arrival time come last."""
+    year = F.year("ingested_at")
+    years = sorted((r[0] for r in meal_orders.select(year).distinct().collect()), key=lambda y: (y is None, y))
+    return [meal_orders.filter(year.eqNullSafe(F.lit(y))) for y in years]

@@ -7,15 +7,17 @@ micro-batches and can be stopped half-way and restarted.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from omakase.sources.conform import CONFORM_MEAL_ORDERS_SQL
-from omakase.sources.tables import table_path
+from omakase.sources.tables import schema_of, table_path
 from omakase.streaming import orders as streams
 from omakase.streaming import upsert
 from tests.compare import diff_rows, rows_of_duck, rows_of_spark
@@ -147,21 +149,48 @@ def test_review_ratings_stream(spark, tables):
 def test_upsert_is_idempotent_and_resumable(spark, tables):
     orders = spark.read.parquet(table_path(tables_dir(tables), "meal_orders"))
     table = upsert.current_orders_table(spark, os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t"), buckets=4)
-    ends = upsert.arrival_batches(orders)
-    half = len(ends) // 2
-    for until in ends[:half]:
-        upsert.upsert_orders(table, orders, until)
-    assert upsert.upsert_orders(table, orders, ends[half - 1]) is None  # the same batch again changes nothing
-    before = rows_of_spark(table.read())
-    # Applying every row again, out of arrival order, keeps only the newest versions.
-    last = table.manifest()["batch"]
-    table.merge(
-        orders.withColumnRenamed("date_", "order_date").filter(F.col("order_id").isNotNull()),
-        last + 1,
-        version="ingested_at",
-    )
-    for until in ends[half:]:
-        upsert.upsert_orders(table, orders, until)
-    upsert.upsert_orders(table, orders)
-    assert len(before) > 0
+    batches = upsert.arrival_batches(orders)
+    # Latest arrivals first, and one batch twice: the order of batches plays no part.
+    for arrived in [*batches[::-1], batches[0]]:
+        upsert.upsert_orders(table, arrived)
+    assert len(batches) > 2
+    assert table.meta()["hwm"] == str(orders.agg(F.max("ingested_at")).first()[0])
     _check(table.read(), upsert.CURRENT_ORDERS_UPSERT_SQL, tables)
+
+
+def _order_rows(spark, rows):
+    """Order-log rows with the given columns, all others NULL."""
+    schema = schema_of("meal_orders")
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
+
+
+def test_upsert_keeps_ties_and_late_rows(spark):
+    at = lambda day: dt.datetime(2020, 1, day)
+    table = upsert.current_orders_table(spark, os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t"), buckets=3)
+    upsert.upsert_orders(table, _order_rows(spark, [{"order_id": 1, "ingested_at": at(5), "tip": Decimal(1)}, {"order_id": 2, "ingested_at": at(3), "tip": Decimal(1)}]))
+    later = [{"order_id": 3, "ingested_at": at(5)}, {"order_id": 4, "ingested_at": at(1)}, {"order_id": 1, "ingested_at": at(4), "tip": Decimal(9)}, {"order_id": 2, "ingested_at": at(4), "tip": Decimal(2)}]
+    upsert.upsert_orders(table, _order_rows(spark, later))
+    assert {r["order_id"]: r["tip"] and int(r["tip"]) for r in table.read().collect()} == {1: 1, 2: 2, 3: None, 4: None}
+    assert upsert.upsert_orders(table, _order_rows(spark, [])) is None
+    # Each bucket is one file, however many tasks wrote.
+    assert len(table.read().inputFiles()) <= 3
+
+
+def test_visits_end_after_three_idle_hours(spark):
+    t = lambda *x: dt.datetime(2020, 1, *x)
+    times = [t(1, 10), t(1, 12, 59, 59), t(1, 15, 59, 59), t(1, 23), t(2, 1, 30), t(2, 4, 29, 59), t(2, 7, 29, 59)]
+    rows = [{"order_id": i, "customer_id": 7, "ordered_at": x, "revenue": Decimal(1)} for i, x in enumerate(times)]
+    found = streams.visit_sessions(_order_rows(spark, [*rows, {"order_id": 99, "ordered_at": times[0]}])).collect()
+    assert sorted((r["session_start"], r["order_count"]) for r in found) == [(times[0], 2), (times[2], 1), (times[3], 3), (times[6], 1)]
+    assert min(r["session_end"] for r in found) == t(1, 15, 59, 59)
+
+
+def test_windows_start_on_the_hour_in_any_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        order = _order_rows(spark, [{"order_id": 1, "ordered_at": dt.datetime(2020, 1, 1, 12, 10), "channel": "delivery"}])
+        found = streams._window_contribution(60, 60)(order).select("window_start", "window_end").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == [(dt.datetime(2020, 1, 1, 12), dt.datetime(2020, 1, 1, 13))]
