@@ -286,34 +286,54 @@ def reconcile_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.reconcile_daily_revenue(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "daily_pnl"))
 
 
+def _conformed(spark: SparkSession, table: str, outputs: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Write a conformed table and its quarantine, and return the written table."""
+    return spark.read.parquet(conform.write_conformed(*outputs, _run_dir(spark, f"conform_{table}"), table))
+
+
 def conform_meal_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed order log (invalid rows go to the quarantine output of ``conform``)."""
-    return conform.conform_meal_orders(_t(spark, tables_dir, "meal_orders"))[0]
+    """The typed order log; invalid rows go to its quarantine."""
+    return _conformed(spark, "meal_orders", conform.conform_meal_orders(_t(spark, tables_dir, "meal_orders")))
 
 
 def conform_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sold units with normalised text, item key and known-order flag."""
-    return conform.conform_order_items(_t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "meal_orders"))[0]
+    return _conformed(spark, "order_items", conform.conform_order_items(_t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "meal_orders")))
 
 
 def conform_diners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Diner accounts with boolean flags and dates."""
-    return conform.conform_diners(_t(spark, tables_dir, "diners"))[0]
+    return _conformed(spark, "diners", conform.conform_diners(_t(spark, tables_dir, "diners")))
 
 
 def conform_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews without exact repeats, with normalised text and known-order flag."""
-    return conform.conform_reviews(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "meal_orders"))[0]
+    return _conformed(spark, "reviews", conform.conform_reviews(_t(spark, tables_dir, "reviews"), _t(spark, tables_dir, "meal_orders")))
 
 
 def conform_daily_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily sheet keyed by business_date with boolean flags."""
-    return conform.conform_daily_pnl(_t(spark, tables_dir, "daily_pnl"))[0]
+    return _conformed(spark, "daily_pnl", conform.conform_daily_pnl(_t(spark, tables_dir, "daily_pnl")))
 
 
 def conform_staff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staff list with parsed dates; impossible tenures quarantined."""
-    return conform.conform_staff(_t(spark, tables_dir, "staff"))[0]
+    return _conformed(spark, "staff", conform.conform_staff(_t(spark, tables_dir, "staff")))
+
+
+def promo_code_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which order segments use each promo code."""
+    return operations.promo_code_by_segment(_t(spark, tables_dir, "meal_orders"))
+
+
+def review_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews, ratings and blank texts per review source and month."""
+    return operations.review_source_mix(_t(spark, tables_dir, "reviews"))
+
+
+def staff_wage_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staff employed and their mean wage per month and role, with the month's labour cost."""
+    return staff.staff_wage_rate_by_month(_t(spark, tables_dir, "staff"), _t(spark, tables_dir, "daily_pnl"))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,8 +378,8 @@ def current_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the order log into a keyed current-orders table, one arrival year per batch."""
     orders = _t(spark, tables_dir, "meal_orders")
     table = upsert.current_orders_table(spark, os.path.join(_run_dir(spark, "current_orders_upsert"), "table"))
-    for until in upsert.arrival_batches(orders):
-        upsert.upsert_orders(table, orders, until)
+    for arrived in upsert.arrival_batches(orders):
+        upsert.upsert_orders(table, arrived)
     return table.read()
 
 

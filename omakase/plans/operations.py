@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from omakase.functions import canonical_channel, exact_mean, month_text, round_ratio, trimmed_or_null
+from omakase.functions import canonical_channel, double_mean, exact_mean, month_text, round_ratio, squeeze_spaces, trimmed_or_null
 from omakase.operators.versions import current_orders
 from omakase.plans import sqltext as q
 
@@ -355,3 +355,53 @@ SELECT ym AS month, count(*) AS trading_days, sum(covers) AS covers,
            AS revenue_per_cover
 FROM (SELECT *, strftime(date, '%Y-%m') AS ym FROM daily_pnl) GROUP BY ym ORDER BY ym NULLS LAST
 """
+
+
+def promo_code_by_segment(meal_orders: DataFrame) -> DataFrame:
+    """Orders, customers and discount per promo code and order segment, with the segment's share of the code's orders."""
+    used = current_orders(meal_orders).filter(F.trim("promo_code") != "")
+    # Collapse to customers first, so that counting them needs no second copy of the orders.
+    by_customer = used.groupBy("promo_code", "customer_segment", "customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("discount").alias("_discount")
+    )
+    grouped = by_customer.groupBy("promo_code", "customer_segment").agg(
+        F.sum("_orders").alias("order_count"),
+        F.count("customer_id").alias("customer_count"),
+        F.sum("_discount").cast("decimal(28,2)").alias("total_discount"),
+    )
+    of_code = F.sum("order_count").over(Window.partitionBy("promo_code"))
+    return grouped.withColumn("code_share_pct", round_ratio(F.col("order_count"), of_code, 2, times=100))
+
+
+PROMO_CODE_BY_SEGMENT_SQL = f"""
+WITH cur AS ({q.current_orders()}),
+g AS (
+  SELECT promo_code, customer_segment, count(*) AS order_count, count(DISTINCT customer_id) AS customer_count,
+         CAST(sum(discount) AS DECIMAL(28,2)) AS total_discount
+  FROM cur WHERE trim(promo_code) <> '' GROUP BY ALL
+)
+SELECT *, {q.exact_round('order_count', 'sum(order_count) OVER (PARTITION BY promo_code)', 2, times=100)} AS code_share_pct
+FROM g
+"""
+
+
+def review_source_mix(reviews: DataFrame) -> DataFrame:
+    """Reviews, mean rating and share of blank texts per source and month; exact repeats count once."""
+    blank = squeeze_spaces(F.col("review_text")).isNull()
+    return (
+        reviews.distinct()
+        .groupBy("source", month_text(F.col("review_date")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("review_count"),
+            double_mean(F.col("rating")).alias("avg_rating"),
+            round_ratio(F.count(F.when(blank, 1)), F.count(F.lit(1)), 2, times=100).alias("blank_text_pct"),
+        )
+    )
+
+
+REVIEW_SOURCE_MIX_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM reviews)
+SELECT source, strftime(review_date, '%Y-%m') AS month, count(*) AS review_count, {q.double_mean('rating')} AS avg_rating,
+       {q.exact_round(f"count(*) FILTER (WHERE coalesce(regexp_replace(review_text, '{q.UNICODE_SPACE}', '', 'g'), '') = '')", 'count(*)', 2, times=100)} AS blank_text_pct
+FROM r GROUP BY ALL
+"""

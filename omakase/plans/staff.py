@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from omakase.functions import blank_to_null, month_text, round_ratio
@@ -68,7 +68,8 @@ def staff_headcount_by_month(staff: DataFrame, first_month: str = "2015-01-01",
     Someone counts at a month's end when hired on or before its last day and
     not terminated by then: that is every month from the hire month up to,
     but not including, the termination month. Each person adds +1 at the hire
-    month and -1 at the termination month (when it is later), and a running
+    month and -1 at the later of hire and termination month (so that someone who
+    leaves in the hire month never counts), and a running
     sum per role over a grid of months gives the headcount; each role's grid
     is one row per month, so no window grows with the staff list.
     """
@@ -76,8 +77,8 @@ def staff_headcount_by_month(staff: DataFrame, first_month: str = "2015-01-01",
     hire_m = F.trunc("_hire", "month")
     term_m = F.trunc("_term", "month")
     plus = s.filter(F.col("_hire").isNotNull()).select("role", hire_m.alias("_m"), F.lit(1).alias("_d"))
-    minus = s.filter(F.col("_hire").isNotNull() & (term_m > hire_m)).select(
-        "role", term_m.alias("_m"), F.lit(-1).alias("_d")
+    minus = s.filter(F.col("_hire").isNotNull() & term_m.isNotNull()).select(
+        "role", F.greatest(hire_m, term_m).alias("_m"), F.lit(-1).alias("_d")
     )
     deltas = plus.unionByName(minus).groupBy("role", "_m").agg(F.sum("_d").alias("_d"))
     hires = s.groupBy("role", hire_m.alias("_m")).agg(F.count(F.lit(1)).alias("hires"))
@@ -122,3 +123,70 @@ SELECT strftime(m.mo, '%Y-%m') AS month, r.role,
        (SELECT count(*) FROM s WHERE s.role IS NOT DISTINCT FROM r.role AND date_trunc('month', s.t) = m.mo) AS leavers
 FROM m, r ORDER BY month, role
 """
+
+
+def staff_wage_rate_by_month(
+    staff: DataFrame, daily_pnl: DataFrame, first_month: str = "2015-01-01", last_month: str = "2024-12-01"
+) -> DataFrame:
+    """Per month and role, staff employed at the month's end, their mean wage and the month's labour cost.
+
+    Staff with a date that is no calendar date are left out. Wages are summed
+    as running totals of what each hire adds and each leaver takes away, so no
+    person is repeated for every month of employment.
+    """
+    s = staff.select(
+        "role",
+        "hourly_wage",
+        F.try_to_date(F.trim("hire_date"), "yyyy-MM-dd").alias("_hire"),
+        F.try_to_date(F.trim("termination_date"), "yyyy-MM-dd").alias("_term"),
+        blank_to_null(F.trim("termination_date")).isNull().alias("_employed"),
+    ).filter(F.col("_hire").isNotNull() & (F.col("_term").isNotNull() | F.col("_employed")))
+    hire_m, term_m = F.trunc("_hire", "month"), F.trunc("_term", "month")
+    start, end = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
+
+    def change(rows: DataFrame, month: Column, sign: int) -> DataFrame:
+        return rows.select(
+            "role",
+            F.greatest(month, start).alias("_m"),
+            F.lit(sign).alias("_n"),
+            F.when(F.col("hourly_wage").isNotNull(), sign).otherwise(0).alias("_paid"),
+            (F.coalesce("hourly_wage", F.lit(0)) * sign).alias("_wage"),
+        )
+
+    left = s.filter(F.col("_term").isNotNull())
+    changes = change(s, hire_m, 1).unionByName(change(left, F.greatest(hire_m, term_m), -1))
+    steps = changes.groupBy("role", "_m").agg(*[F.sum(c).alias(c) for c in ("_n", "_paid", "_wage")])
+    months = F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("_m")
+    grid = s.select("role").distinct().select("role", months)
+    running = Window.partitionBy("role").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
+    counted = grid.join(steps, (grid["role"].eqNullSafe(steps["role"])) & (grid["_m"] == steps["_m"]), "left").select(
+        grid["role"], grid["_m"], "_n", "_paid", "_wage"
+    )
+    totals = counted.select("role", "_m", *[F.sum(F.coalesce(c, F.lit(0))).over(running).alias(c) for c in ("_n", "_paid", "_wage")])
+    costs = daily_pnl.groupBy(F.trunc("date", "month").alias("_m")).agg(F.sum("labor_cost").cast("decimal(28,2)").alias("labor_cost"))
+    return totals.join(costs, "_m", "left").select(
+        month_text(F.col("_m")).alias("month"),
+        "role",
+        F.col("_n").cast("long").alias("staff_count"),
+        round_ratio(F.col("_wage"), F.col("_paid"), 2, num_scale=2).alias("avg_hourly_wage"),
+        "labor_cost",
+    )
+
+
+STAFF_WAGE_RATE_BY_MONTH_SQL = f"""
+WITH s AS (
+  SELECT role, hourly_wage, try_strptime(trim(hire_date), '%Y-%m-%d')::DATE AS hired,
+         nullif(trim(termination_date), '') AS term_text, try_strptime(trim(termination_date), '%Y-%m-%d')::DATE AS term
+  FROM staff
+),
+valid AS (SELECT * FROM s WHERE hired IS NOT NULL AND (term_text IS NULL OR term IS NOT NULL)),
+grid AS (
+  SELECT role, m::DATE AS m FROM (SELECT DISTINCT role FROM valid), generate_series(DATE '2015-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) t(m)
+)
+SELECT strftime(g.m, '%Y-%m') AS month, g.role, count(v.hired) AS staff_count,
+       {q.exact_mean('v.hourly_wage', 2, 2)} AS avg_hourly_wage,
+       (SELECT CAST(sum(labor_cost) AS DECIMAL(28,2)) FROM daily_pnl WHERE date_trunc('month', date) = g.m) AS labor_cost
+FROM grid g LEFT JOIN valid v
+  ON v.role IS NOT DISTINCT FROM g.role AND v.hired <= last_day(g.m) AND (v.term IS NULL OR v.term > last_day(g.m))
+GROUP BY g.m, g.role
+"""

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
+from omakase import jobs
 from omakase.functions import monday_week, parse_flag, parse_iso_date, round_ratio, squeeze_spaces
 from omakase.operators.ranking import exact_ntile, row_number_within
 from omakase.plans import customers, menu, retention, revenue, staff, trends
@@ -255,3 +256,21 @@ def test_distributed_ntile_matches_window(spark):
     numbered = row_number_within(df, ["g"], ["v", "k"], "rn", None, partitions=13).select("k", "rn")
     expected = df.select("k", (F.row_number().over(Window.partitionBy("g").orderBy("v", "k")) - 1).alias("rn"))
     assert sorted(numbered.collect()) == sorted(expected.collect())
+
+
+def test_headcount_of_short_and_reversed_tenures(spark):
+    """Someone who leaves in the hire month, or has reversed dates, never counts at a month's end."""
+    rows = [(1, "chef", "2020-03-05", "2020-03-20"), (2, "chef", "2020-05-05", "2020-02-01"), (3, "chef", "2020-03-31", "2020-05-31"), (4, "chef", "2020-04-01", "")]
+    table = spark.createDataFrame(rows, "staff_id long, role string, hire_date string, termination_date string")
+    counts = {r["month"]: r["headcount"] for r in staff.staff_headcount_by_month(table).collect()}
+    assert [counts[f"2020-{m:02}"] for m in range(2, 7)] == [0, 1, 2, 1, 1]
+
+
+def test_conform_jobs_write_table_and_quarantine(spark, tmp_path):
+    rows = [(1, " chef ", "2020-03-05", "", D(10), "full"), (2, "chef", "2020-05-05", "2020-02-01", D(10), "full")]
+    spark.createDataFrame(rows, "staff_id long, role string, hire_date string, termination_date string, hourly_wage decimal(18,2), employment_type string").write.parquet(f"{tmp_path}/staff.parquet")
+    out = jobs.conform_staff(spark, str(tmp_path))
+    path = out.inputFiles()[0].rsplit("/", 1)[0]
+    assert [r["staff_id"] for r in out.collect()] == [1]
+    assert [r["staff_id"] for r in spark.read.parquet(f"{path}_quarantine").collect()] == [2]
+
