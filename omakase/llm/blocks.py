@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from omakase.llm.storage import small_batches
+
 BLOCK_WORDS = 2_000_000
 BLOCK_SCHEMA = "block long, fold int, n_words long, doc_ids array<long>, lengths binary, tokens binary, vocabulary binary"
 ASK_SCHEMA = "part int, block long, fold int, keys binary, values binary"
@@ -95,6 +97,7 @@ def encode(docs: DataFrame, lower: bool = False, fold: Callable | None = None, b
             yield pd.DataFrame([_block(number, k, *rest)])
             number += 1
 
+    small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, BLOCK_SCHEMA)
 
 

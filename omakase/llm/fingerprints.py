@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from omakase.llm.components import connected_components, spanning_forest
-from omakase.llm.storage import broadcast_if_small, save
+from omakase.llm.storage import broadcast_if_small, save, small_batches
 
 SHARD_SIZE = 4096
 SAMPLE = 50_000
@@ -55,6 +55,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
             made = np.array([fingerprint(t, shingle) for t in batch["text"]], np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": made.view(np.int64)})
 
+    small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, FINGERPRINT_SCHEMA)
 
 

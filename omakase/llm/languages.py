@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omakase.llm.extraction import main_text
-from omakase.llm.storage import broadcast_if_small, save
+from omakase.llm.storage import broadcast_if_small, save, small_batches
 
 GRAMS = 1 << 15
 SAMPLE_ROWS = 20_000
@@ -178,6 +178,7 @@ def identify_documents(docs: DataFrame) -> DataFrame:
     have no language; any other column may be NULL. Repeated rows stay. An empty
     table, or one that declares no language anywhere, gives no languages.
     """
+    small_batches(docs.sparkSession)
     declared, host = language_code(F.col("lang").cast("string")), F.coalesce(F.col("source").cast("string"), F.lit(""))
     text = F.col("text").cast("string")
     model = learn(docs.select(F.col("doc_id").alias("id"), text.alias("text"), declared.alias("declared")))
@@ -194,6 +195,8 @@ def identify_pages(pages: DataFrame) -> DataFrame:
     other columns are left out. An empty table gives an empty one.
     """
 
+    small_batches(pages.sparkSession)
+
     @F.pandas_udf("text string, declared string")
     def read(html: pd.Series) -> pd.DataFrame:
         found = [DECLARED.search(x) if x else None for x in html]

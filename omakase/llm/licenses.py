@@ -18,6 +18,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from omakase.llm.storage import small_batches
+
 # Usual notices of each licence family.
 TEMPLATES = {
     "apache": (
@@ -179,6 +181,7 @@ def find_licenses(docs: DataFrame, text_sample: int = TEXT_SAMPLE) -> DataFrame:
     rows are judged each; other columns are left out. An empty table gives an
     empty one.
     """
+    small_batches(docs.sparkSession)
     classifier = train(docs, text_sample)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

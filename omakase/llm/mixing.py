@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
 
+from omakase.llm.storage import small_batches
+
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
 CHUNK_DOCS = 500
@@ -123,7 +125,8 @@ def draw(sources: list[dict], shard_blocks: int, seed: int, docs: DataFrame) ->
         F.lit(shards).cast("long").alias("shard"), "source_no", F.greatest(F.lit(0), F.col("quota") - F.coalesce("got", F.lit(0))).alias("draws")
     )
     numbered = drawn.union(lacking).withColumn("first", F.sum("draws").over(W.partitionBy("source_no").orderBy("shard")) - F.col("draws"))
-    return numbered.mapInPandas(fill, SLOT_SCHEMA)
+    # Spark takes a table made from a few draws for small and would broadcast it; a merge join holds at any size.
+    return numbered.repartition("shard", "source_no").mapInPandas(fill, SLOT_SCHEMA).hint("merge")
 
 
 def cut_texts(placed: DataFrame, block_words: int) -> DataFrame:
@@ -158,7 +161,8 @@ class Mix:
     """A mix of ``docs`` (doc_id, source, text) that takes ``targets[source]`` words of each source.
 
     ``documents``: every input row with its size and its source's; ``pieces()``:
-    the word ranges taken, by output shard and slot; ``blocks()``: the mixed text.
+    the word ranges taken, by output shard and slot; ``blocks()``: the mixed text,
+    if the mix was made ``with_text``.
     No document is taken more than twice where targets are at most twice the
     source's size. The same input gives the same mix however it is partitioned.
     NULL is a source of its own; NULL, empty and blank texts have no words and
@@ -167,7 +171,8 @@ class Mix:
     """
 
     def __init__(self, docs: DataFrame, sizes: Mapping, targets: Mapping, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, seed: int = 0, with_text: bool = False):
-        self.docs, self.block_words, self.with_text = docs, block_words, with_text
+        small_batches(docs.sparkSession)
+        self.block_words = block_words
         order = sorted(sizes, key=lambda s: (s is None, s or ""))
         sources = []
         for i, s in enumerate(order):
@@ -180,12 +185,11 @@ class Mix:
         self.slots = draw(sources, shard_blocks, seed, docs)
 
     def pieces(self) -> DataFrame:
-        cut = cut_texts if self.with_text else cut_places
-        return cut(self.documents, self.block_words).join(self.slots, ["source_no", "block"])
+        return cut_places(self.documents, self.block_words).join(self.slots, ["source_no", "block"])
 
     def blocks(self) -> DataFrame:
+        # Blocks are put together before they are drawn: both steps share one shuffle of the texts.
         part = F.struct("offset", "start", "doc_id", "text")
-        grouped = self.pieces().groupBy("shard", "source_no", "slot").agg(F.sort_array(F.collect_list(part)).alias("parts"), F.sum("length").alias("n_words"))
-        return grouped.join(self.sources.select("source", "source_no"), "source_no").select(
-            "shard", "source", "slot", "n_words", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", " ").alias("text")
-        )
+        whole = cut_texts(self.documents, self.block_words).groupBy("source_no", "block").agg(F.sort_array(F.collect_list(part)).alias("parts"), F.sum("length").alias("n_words"))
+        named = whole.join(self.slots, ["source_no", "block"]).join(F.broadcast(self.sources.select("source", "source_no")), "source_no")
+        return named.select("shard", "source", "slot", "n_words", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", " ").alias("text"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omakase.llm import decontamination, embeddings, extraction, fingerprints, languages, licenses, mixing, repeats, scoring, secrets
+from omakase.llm.storage import small_batches
 
 # Sources in order of their names weigh so much, over and over.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -65,6 +66,7 @@ def listed(spans: Column) -> Column:
 
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of the secrets in every document, with counts by pattern."""
+    small_batches(spark)
     found = table(spark, tables_dir, "documents").select("doc_id", secrets.secret_spans("text").alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("found", lambda s: s["kind"] != "entropy")
@@ -73,6 +75,7 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
+    small_batches(spark)
     pages = table(spark, tables_dir, "pages").select("page_id", "url", extraction.extracted_text("html").alias("text"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
 

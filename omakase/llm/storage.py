@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omakase.session import checkpoint_dir
@@ -25,3 +25,11 @@ def save(df: DataFrame, name: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """Mark ``df`` for a broadcast join if it has at most ``most_rows`` (narrow) rows; else leave the join to Spark."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand at most ``rows`` rows at a time to Python in this session, since whole texts can be long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(setting))
+    if not 0 < current <= rows:
+        spark.conf.set(setting, rows)
