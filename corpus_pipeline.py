@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omakase.llm import decontamination, fingerprints, languages, queries, secrets
-from omakase.llm.storage import save
+from omakase.llm.storage import save, small_batches
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,6 +30,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with their secrets masked and ``n_chars`` counted anew."""
+    small_batches(spark)
     masked = docs.withColumn("text", secrets.redacted(F.col("text").cast("string")))
     return masked.withColumn("n_chars", F.char_length("text").cast("long"))
 
