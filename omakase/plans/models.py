@@ -67,13 +67,14 @@ def _nearest(centers: list[list[float]]) -> Column:
 
 
 def customer_kmeans_clusters(
-    meal_orders: DataFrame, k: int = 5, runs: int = 10, as_of: str = "2024-12-31", max_refine: int = 100
+    meal_orders: DataFrame, k: int = 5, runs: int = 10, as_of: str = "2024-12-31", max_refine: int = 1000
 ) -> DataFrame:
     """Cluster customers into ``k`` groups on standardised recency, frequency and spend.
 
     MLlib k-means is trained with ``runs`` seeds and the lowest-cost model is
     kept; Lloyd steps then continue until every customer sits in the cluster
-    whose mean is nearest, so the assignment and the cluster means agree.
+    whose mean is nearest, so the assignment and the cluster means agree. Raises
+    if that takes more than ``max_refine`` steps.
     The feature table is checkpointed once, since it is read by every run.
     """
     checkpoint_dir(meal_orders.sparkSession)
@@ -94,6 +95,8 @@ def customer_kmeans_clusters(
         if all(abs(a - b) <= 1e-12 for c0, c1 in zip(centers, new) for a, b in zip(c0, c1)):
             break
         centers = new
+    else:
+        raise RuntimeError(f"clusters did not settle in {max_refine} steps")
     return feats.withColumn("cluster", _nearest(centers))
 
 
@@ -498,8 +501,10 @@ def order_rating_imputation(meal_orders: DataFrame, reviews: DataFrame, holdout_
     """
     feats = rating_features(meal_orders, reviews)
     held = (F.abs(F.xxhash64("order_id")) % 10000) < F.lit(int(holdout_fraction * 10000))
-    train = feats.filter(F.col("rating").isNotNull() & ~held)
-    target = feats.filter(F.col("rating").isNull() | (F.col("rating").isNotNull() & held))
+    # Ratings outside 1 to 5 are slips and teach nothing.
+    valid = F.col("rating").between(1, 5)
+    train = feats.filter(valid & ~held)
+    target = feats.filter(F.col("rating").isNull() | (valid & held))
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="channel", outputCol="channel_ix", handleInvalid="keep"),

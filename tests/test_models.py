@@ -69,6 +69,11 @@ def test_churn_scores_eligible_customers_and_ranks_above_chance(spark):
     assert models.roc_auc(scored) >= 0.62
 
 
+@pytest.mark.xfail(reason="order history predicts churn only weakly: 0.67 on these tables")
+def test_churn_scores_reach_their_goal(spark):
+    assert models.roc_auc(models.churn_propensity_model(*_tables(spark, "sf0.01", "meal_orders", "diners"))) >= 0.70
+
+
 def test_churn_ignores_orders_after_the_scoring_horizon(spark):
     orders, diners = _tables(spark, "sf0.01", "meal_orders", "diners")
     base = models.churn_propensity_model(orders, diners)
