@@ -134,15 +134,15 @@ def cut_texts(placed: DataFrame, block_words: int) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for source, offset, doc_id, text in batch.itertuples(index=False):
-                words, at, rows = (text or "").encode().split(), 0, []
+                words, at = (text or "").encode().split(), 0
                 while at < len(words):
                     block = (offset + at) // block_words
                     end = min(len(words), (block + 1) * block_words - offset)
                     rows.append((source, offset, None if pd.isna(doc_id) else int(doc_id), block, at, end - at, b" ".join(words[at:end]).decode()))
                     at = end
-                if rows:
-                    yield pd.DataFrame(rows, columns=["source_no", "offset", "doc_id", "block", "start", "length", "text"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["source_no", "offset", "doc_id", "block", "start", "length", "text"]).astype({"doc_id": "Int64"})
 
     return placed.select("source_no", "offset", "doc_id", "text").mapInPandas(run, CUT_SCHEMA)
 
