@@ -14,15 +14,17 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.feature import HashingTF, NGram, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from omakase.functions import parse_flag, parse_iso_date
+from omakase.functions.text import squeeze_spaces
 from omakase.operators.versions import current_orders
+from omakase.plans.menu import item_pair_affinity
 from omakase.session import checkpoint_dir
 
 # --- customer clusters ---------------------------------------------------------
@@ -204,41 +206,41 @@ def roc_auc(scored: DataFrame, score_col: str = "probability", label_col: str =
 # --- review text classifier ----------------------------------------------------
 
 
-def review_phrases(text: Column) -> Column:
-    """A review's phrases: lower-cased text split at sentence marks, white space folded, blanks dropped.
-
-    Reviews are written as short phrases in several languages, so the
-    phrase, not the word, carries the sentiment ("worth every cent",
-    "never again"); sentence marks include the CJK full stop.
-    """
-    folded = F.regexp_replace(F.lower(text), r"\s+", " ")
-    parts = F.split(folded, r"[.!?。！？]")
-    return F.filter(F.transform(parts, lambda x: F.trim(x)), lambda x: x != "")
+def review_words(text: Column) -> Column:
+    """A review's words in any script: lower-cased runs of letters, marks, digits and symbols such as emoji."""
+    return F.filter(F.split(F.lower(text), r"[\p{Z}\p{P}\p{C}]+"), lambda x: x != "")
 
 
-def review_rating_classifier(reviews: DataFrame, split_date: str = "2023-01-01") -> DataFrame:
+def review_rating_classifier(reviews: DataFrame, split_date: str = "2023-01-01", features: int = 1 << 14, l2: float = 1.0) -> DataFrame:
     """Probability that a review's rating is 4 or more, from its text.
 
-    Each review becomes the set of its phrases (``review_phrases``); phrases
-    seen in at least two training reviews form the vocabulary, and an
-    L2-regularised logistic regression on phrase presence is fit on reviews
-    dated before ``split_date`` and applied to every later eligible review.
+    Each review becomes the set of its words, word pairs and three-character
+    pieces; the pieces carry languages written without spaces, and forms of a
+    word not seen before. Each set is hashed into ``features`` columns, so there
+    is no vocabulary to cut. An L2-regularised logistic regression is fit on
+    reviews dated before ``split_date`` and applied to every later eligible review.
     """
+    words = review_words(F.col("review_text"))
     eligible = reviews.filter(
         F.col("rating").isNotNull() & (F.trim(F.coalesce(F.col("review_text"), F.lit(""))) != "")
     ).select(
         "order_id",
         "review_date",
-        review_phrases(F.col("review_text")).alias("phrases"),
+        words.alias("words"),
+        F.split(F.array_join(words, " "), "").alias("characters"),
         (F.col("rating") >= 4).cast("double").alias("label"),
     )
     before = F.col("review_date") < F.lit(split_date).cast("date")
     train = eligible.filter(before)
     test = eligible.filter(~before | F.col("review_date").isNull())
+    sets = ["words", "pairs", "pieces"]
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="phrases", outputCol="features", minDF=2, binary=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=0.1),
+            NGram(n=2, inputCol="words", outputCol="pairs"),
+            NGram(n=3, inputCol="characters", outputCol="pieces"),
+            *[HashingTF(inputCol=c, outputCol=f"hashed_{c}", numFeatures=features, binary=True) for c in sets],
+            VectorAssembler(inputCols=[f"hashed_{c}" for c in sets], outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=l2),
         ]
     )
     model = pipeline.fit(train)
@@ -312,6 +314,13 @@ def mean_absolute_percentage_error(forecast: DataFrame) -> float:
 # --- item recommendations ------------------------------------------------------
 
 
+def named_units(order_items: DataFrame, before: str | None = None) -> DataFrame:
+    """Sold units with an order and an item, the item's name without its variants in case and spacing."""
+    units = order_items.withColumn("item", F.initcap(squeeze_spaces(F.col("item"))))
+    units = units.filter(F.col("order_id").isNotNull() & F.col("item").isNotNull())
+    return units if before is None else units.filter(F.col("date") < F.lit(before).cast("date"))
+
+
 def purchase_strength(order_items: DataFrame, meal_orders: DataFrame, before: str | None = None) -> DataFrame:
     """Units each known customer bought of each item, from sold units joined to current orders.
 
@@ -319,68 +328,60 @@ def purchase_strength(order_items: DataFrame, meal_orders: DataFrame, before: st
     carries one row per order line; ``before`` keeps only units dated
     earlier, for held-out checks.
     """
-    units = order_items.filter(F.col("order_id").isNotNull() & F.col("item").isNotNull())
-    if before is not None:
-        units = units.filter(F.col("date") < F.lit(before).cast("date"))
-    lines = units.groupBy("order_id", "item").agg(F.count(F.lit(1)).alias("_units"))
+    lines = named_units(order_items, before).groupBy("order_id", "item").agg(F.count(F.lit(1)).alias("_units"))
     owners = current_orders(meal_orders).filter(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
     return lines.join(owners, "order_id").groupBy("customer_id", "item").agg(F.sum("_units").alias("units"))
 
 
-def item_recommendations(
-    order_items: DataFrame,
-    meal_orders: DataFrame,
-    top_k: int = 10,
-    rank: int = 16,
-    before: str | None = None,
-    seed: int = 7,
-) -> DataFrame:
-    """Ten menu items for every customer, ranked by implicit-feedback matrix factorisation.
-
-    Customers and items are factorised with MLlib's alternating least
-    squares on implicit feedback (confidence grows with ln(1 + units)), so
-    an item scores high for a customer when customers who buy the same
-    things also buy it. Items get dense indices from the menu (small);
-    customer ids are used as they are and must fit a 32-bit integer. The
-    top ``top_k`` items per customer come from MLlib's blocked scoring,
-    ranked 1 to ``top_k`` with ``bought_before`` marking items the customer
-    has already bought.
+def item_similarity(units: DataFrame) -> DataFrame:
+    """Per item its number ``item_ix`` and ``similar``, its similarity to each item of the menu in order.
+
+    Two items are as similar as the cosine of the sets of orders that hold
+    them: the orders with both, over the geometric mean of the orders with
+    either. This keeps popular items from being similar to everything.
     """
-    strength = purchase_strength(order_items, meal_orders, before)
-    # One index per menu item: the menu is small, so its labels sit on the driver.
-    items = strength.select("item").distinct()
-    item_ix = items.withColumn("item_ix", F.dense_rank().over(Window.orderBy("item")) - 1)
-    data = strength.join(item_ix, "item").select(
-        F.col("customer_id").cast("int").alias("user"),
-        F.col("item_ix").cast("int").alias("item_ix"),
-        F.log1p(F.col("units").cast("double")).alias("strength"),
+    checkpoint_dir(units.sparkSession)
+    # The menu is small, so one window numbers it.
+    menu = units.select("item").distinct().select("item", (F.row_number().over(Window.orderBy("item")) - 1).alias("item_ix")).checkpoint()
+    n_items = menu.count()
+    # support * lift = both^2 / (one * other)
+    pairs = item_pair_affinity(units).select("item_a", "item_b", F.sqrt(F.col("support") * F.col("lift")).alias("cosine"))
+    turned = [F.struct(F.col(a).alias("item_a"), F.col(b).alias("item_b"), "cosine") for a, b in (("item_a", "item_b"), ("item_b", "item_a"))]
+    both_ways = pairs.select(F.inline(F.array(*turned))).union(menu.select("item", "item", F.lit(1.0)))
+    other = menu.select(F.col("item").alias("item_b"), F.col("item_ix").alias("other_ix"))
+    by_item = both_ways.join(other, "item_b").groupBy(F.col("item_a").alias("item")).agg(
+        F.map_from_entries(F.collect_list(F.struct("other_ix", "cosine"))).alias("cosines")
     )
-    als = ALS(
-        userCol="user",
-        itemCol="item_ix",
-        ratingCol="strength",
-        implicitPrefs=True,
-        rank=rank,
-        regParam=1.0,
-        alpha=1.0,
-        maxIter=10,
-        seed=seed,
-        coldStartStrategy="drop",
-        nonnegative=True,
+    every = F.sequence(F.lit(0), F.lit(max(n_items - 1, 0)))
+    similar = F.transform(every, lambda i: F.coalesce(F.try_element_at("cosines", i), F.lit(0.0)))
+    return by_item.join(menu, "item").select("item", "item_ix", similar.alias("similar"))
+
+
+def item_recommendations(order_items: DataFrame, meal_orders: DataFrame, top_k: int = 10, before: str | None = None) -> DataFrame:
+    """Menu items for every customer, by how often they are bought together with the customer's own.
+
+    An item's score is its mean similarity (``item_similarity``) to the items
+    that the customer bought, each weighing ln(1 + units). An item is fully
+    similar to itself, so favourites rank high; ``bought_before`` marks them.
+    The best ``top_k`` items are ranked from 1, ties by name.
+    """
+    strength = purchase_strength(order_items, meal_orders, before)
+    similarity = item_similarity(named_units(order_items, before)).checkpoint()  # One row per menu item, used twice.
+    weighted = strength.join(similarity, "item").select(
+        "customer_id", "item_ix", F.log1p(F.col("units").cast("double")).alias("weight"), array_to_vector("similar").alias("similar")
     )
-    model = als.fit(data)
-    recs = model.recommendForAllUsers(top_k).select(
-        F.col("user").cast("long").alias("customer_id"), F.posexplode("recommendations").alias("_pos", "_r")
+    # Vectors are summed before the shuffle too; a customer has at most one row per menu item.
+    scores = weighted.groupBy("customer_id").agg(
+        Summarizer.mean(F.col("similar"), F.col("weight")).alias("scores"), F.collect_set("item_ix").alias("bought")
     )
-    named = recs.select(
+    ranked = F.transform(vector_to_array("scores"), lambda score, i: F.struct(score.alias("score"), (-i).alias("minus_ix")))
+    best = scores.select("customer_id", "bought", F.posexplode(F.slice(F.sort_array(ranked, asc=False), 1, top_k)).alias("place", "found"))
+    return best.withColumn("item_ix", -F.col("found.minus_ix")).join(similarity.select("item", "item_ix"), "item_ix").select(
         "customer_id",
-        (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_r.item_ix").alias("item_ix"),
-        F.col("_r.rating").cast("double").alias("score"),
-    ).join(item_ix, "item_ix")
-    bought = strength.select("customer_id", "item").withColumn("bought_before", F.lit(True))
-    return named.join(bought, ["customer_id", "item"], "left").select(
-        "customer_id", "rank", "item", "score", F.coalesce(F.col("bought_before"), F.lit(False)).alias("bought_before")
+        (F.col("place") + 1).cast("int").alias("rank"),
+        "item",
+        F.col("found.score").alias("score"),
+        F.array_contains("bought", F.col("item_ix")).alias("bought_before"),
     )
 
 

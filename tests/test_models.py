@@ -99,15 +99,27 @@ def test_review_classifier_on_later_reviews(spark):
     assert models.roc_auc(scored) >= 0.85
 
 
-def test_review_phrases_keep_any_script(spark):
+def test_review_words_keep_any_script(spark):
     # Made-up review text for the test.
     df = spark.createDataFrame([("  Muy RICO.  とても新鮮。 never   again!  🍣🍣 ",), ("",), (None,)], "t string")
-    got = [r.p for r in df.select(models.review_phrases(F.col("t")).alias("p")).collect()]
-    assert got[0] == ["muy rico", "とても新鮮", "never again", "🍣🍣"]
+    got = [r.p for r in df.select(models.review_words(F.col("t")).alias("p")).collect()]
+    assert got[0] == ["muy", "rico", "とても新鮮", "never", "again", "🍣🍣"]
     assert got[1] == []
     assert got[2] is None
 
 
+def test_review_classifier_reads_new_sentences_of_known_words(spark):
+    # Made-up reviews for the test: no later sentence occurs among the earlier ones.
+    day = "2022-05-01", "2023-05-01"
+    old = [("the fish was fresh", 5), ("lovely warm service", 5), ("fresh rolls and lovely rice", 4),
+           ("the fish was stale", 1), ("rude slow service", 2), ("stale rolls and cold rice", 1)] * 5
+    new = [("lovely fresh fish", 5), ("warm rice, fresh rolls!", 4), ("stale fish, rude service", 1), ("cold and slow", 2)]
+    rows = [(i, t, float(r), day[0]) for i, (t, r) in enumerate(old)] + [(100 + i, t, float(r), day[1]) for i, (t, r) in enumerate(new)]
+    reviews = spark.createDataFrame(rows, "order_id long, review_text string, rating double, day string").withColumn("review_date", F.to_date("day"))
+    scored = {r.order_id: r.probability for r in models.review_rating_classifier(reviews).collect()}
+    assert min(scored[100], scored[101]) > 0.5 > max(scored[102], scored[103])
+
+
 def test_forecast_accuracy_and_no_look_ahead(spark):
     (pnl,) = _tables(spark, "sf0.01", "daily_pnl")
     forecast = models.daily_revenue_forecast(pnl).cache()
@@ -149,7 +161,21 @@ def test_recommendations_shape_and_held_out_hits(spark):
     popular = [r.item for r in top.collect()]
     baseline = recs.select("customer_id").distinct().withColumn("item", F.explode(F.array(*[F.lit(i) for i in popular])))
     hit = models.recommendation_hit_rate(recs, later)
-    assert hit >= 0.9 * models.recommendation_hit_rate(baseline, later)
+    assert hit >= 0.95 * models.recommendation_hit_rate(baseline, later)
+    lists = recs.groupBy("customer_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    assert lists.select("items").distinct().count() > 0.2 * lists.count()
+
+
+def test_recommendations_follow_what_was_bought_together(spark):
+    # Made-up orders: Tea goes with Cake and Beer with Nuts; customer 2**40 bought only Tea, customer 2 only Beer.
+    baskets = [(7, ["Tea", "Cake"])] * 4 + [(8, ["Beer", "Nuts"])] * 4 + [(2**40, [" tea"]), (2, ["BEER"]), (None, ["Tea", "Nuts"])]
+    items = spark.createDataFrame([(i, x) for i, (_, xs) in enumerate(baskets) for x in xs], "order_id long, item string")
+    orders = spark.createDataFrame([(i, c) for i, (c, _) in enumerate(baskets)], "order_id long, customer_id long").withColumn(
+        "ingested_at", F.lit("2024-01-01").cast("timestamp_ntz")
+    )
+    got = {(r.customer_id, r.rank): (r.item, r.bought_before) for r in models.item_recommendations(items, orders, top_k=2).collect()}
+    assert got[2**40, 1] == ("Tea", True) and got[2**40, 2] == ("Cake", False)
+    assert got[2, 1] == ("Beer", True) and got[2, 2] == ("Nuts", False)
 
 
 def test_ltv_beats_the_mean_on_a_past_cutoff(spark):
