@@ -21,10 +21,13 @@ from omakase.llm.extraction import main_text
 from omakase.llm.storage import broadcast_if_small, save, small_batches
 
 GRAMS = 1 << 15
-SAMPLE_ROWS = 20_000
+# Rows of each declared language that the text model is learned from; rarer languages give all of theirs.
+ROWS_PER_LANGUAGE = 5_000
 COUNT_SCHEMA = "language string, gram int, n double"
 # Neighbouring trigrams share letters, so each counts as a third of a piece of evidence.
 TEXT_WEIGHT = 1 / 3
+# The most pieces of evidence that one text gives about its language, since its words repeat.
+TEXT_EVIDENCE = 50
 # The likelihood of a text without a language: every trigram as likely as any other.
 NONE = "none"
 # How much of a language's probability goes to all trigrams alike.
@@ -79,15 +82,42 @@ class TextModel:
         return ((total - total.max()) * TEXT_WEIGHT).tolist()
 
 
-def learn(texts: DataFrame, sample_rows: int = SAMPLE_ROWS, least_rows: int = 5) -> TextModel:
-    """Trigram counts by declared language, from about ``sample_rows`` rows of ``texts`` (id, text, declared).
+def without_slips(counts: pd.DataFrame) -> pd.DataFrame:
+    """Trigram counts without the declared languages whose texts are in another one.
 
-    The sample is spread evenly by id and takes whole texts. Languages declared by
-    fewer than ``least_rows`` of its rows are left out as slips.
+    A declaration is a slip if its texts fit the model of a language with more
+    evidence as well as that language's own texts do, within three standard errors.
+    The less text there is, the further it has to differ.
+    """
+    if counts.empty:
+        return counts
+    model = TextModel(counts)
+    logs = model.table[:, :-1]
+    shares = np.zeros(logs.T.shape, np.float32)
+    shares[np.searchsorted(model.languages, counts["language"]), counts["gram"]] = counts["n"]
+    evidence = shares.sum(axis=1)
+    shares /= evidence[:, None]
+    fit = shares @ logs
+    own = fit.diagonal()
+    spread = np.sqrt(np.maximum(np.einsum("lg,gl->l", shares, logs**2) - own**2, 0))
+    kept: list[int] = []
+    for i in np.argsort(-evidence, kind="stable"):
+        if not any(own[k] - fit[i, k] <= 3 * spread[k] / np.sqrt(evidence[i]) for k in kept):
+            kept.append(i)
+    return counts[counts["language"].isin([model.languages[i] for i in kept])]
+
+
+def learn(texts: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> TextModel:
+    """Trigram counts by declared language, from rows of ``texts`` (id, text, declared).
+
+    Each declared language gives about ``rows_per_language`` whole texts, spread
+    evenly, or all it has if these are fewer; so a language is known however small
+    its share of the table. For declarations that are left out see ``without_slips``.
     """
     labelled = texts.where("declared IS NOT NULL")
-    every = max(1, labelled.count() // sample_rows)
-    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0)
+    # A code has two or three letters, which bounds their number.
+    sizes = labelled.groupBy("declared").agg(F.count("*").alias("rows"))
+    sample = labelled.join(F.broadcast(sizes), "declared").where(F.pmod(F.xxhash64("id", "text"), F.col("rows")) < rows_per_language)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -95,16 +125,14 @@ def learn(texts: DataFrame, sample_rows: int = SAMPLE_ROWS, least_rows: int = 5)
             for text, declared in zip(batch["text"], batch["declared"], strict=True):
                 grams = trigrams(text)
                 own = sums.setdefault(declared, np.zeros(GRAMS))
-                # Every text has the same weight, however long.
-                np.add.at(own, grams, 100 / max(len(grams), 1))
+                # Long texts have the same weight, however long.
+                np.add.at(own, grams, min(TEXT_WEIGHT, TEXT_EVIDENCE / max(len(grams), 1)))
         for declared, own in sums.items():
             some = np.flatnonzero(own)
             yield pd.DataFrame({"language": declared, "gram": some.astype(np.int32), "n": own[some]})
 
-    # A code has two or three letters, which bounds their number.
-    kept = [r["declared"] for r in sample.groupBy("declared").count().where(F.col("count") >= least_rows).collect()]
-    counted = sample.where(F.col("declared").isin(kept)).select("text", "declared").mapInPandas(count, COUNT_SCHEMA)
-    return TextModel(counted.groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas())
+    counted = sample.select("text", "declared").mapInPandas(count, COUNT_SCHEMA)
+    return TextModel(without_slips(counted.groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas()))
 
 
 def evidence_of(model: TextModel):
