@@ -16,20 +16,36 @@ SAME_CLOSES = frozenset("li dt dd tr td th option".split())
 # Elements that are never part of an article.
 DROPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
 NOISE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|banners?|side-?bars?|nav(?:bar|igation)?|menus?|breadcrumbs?|footers?|headers?|mastheads?|"
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|banners?|side-?bars?|nav(?:bar|igation)?|menus?|breadcrumbs?|footers?|(?<!article.)(?<!entry.)(?<!post.)(?<!story.)headers?|mastheads?|"
     r"comments?|disqus|repl(?:y|ies)|notices?|cookies?|consent|gdpr|pop-?ups?|modals?|overlays?|newsletters?|subscri(?:be|ption)|shar(?:e|ing)|social|related|recommended|widgets?|forms?|login|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# What can hold more text than the article, or all text of a page that has none.
+APART = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies)|cookies?|consent|gdpr|pop-?ups?|modals?|overlays?)(?:$|[\s_-])", re.IGNORECASE)
 NOISY_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 LEVELS = 5
+# Shorter blocks are no paragraphs.
+PARAGRAPH = 25
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "score", "length", "linked")
+    __slots__ = ("tag", "parent", "dropped", "score", "length", "linked", "noise", "in_article")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.score, self.length, self.linked = 0.0, 0, 0
+        self.noise: Noise | None = parent and parent.noise
+        self.in_article: bool = tag in ("article", "main") or bool(parent and parent.in_article)
+
+
+class Noise:
+    """An element named like something around the article, and the paragraphs in it."""
+
+    __slots__ = ("outer", "apart", "titled", "points", "article_points", "dropped")
+
+    def __init__(self, outer: Noise | None, apart: bool):
+        self.outer, self.apart, self.titled, self.dropped = outer, apart, False, False
+        self.points = self.article_points = 0.0
 
 
 class Page(HTMLParser):
@@ -38,7 +54,8 @@ class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.at = Node("html", None, False)
-        self.blocks: list[tuple[Node, str]] = []
+        self.blocks: list[tuple[Node, str, int]] = []
+        self.noises: list[Noise] = []
         self.parts: list[str] = []
         self.links = self.linked = 0
 
@@ -48,8 +65,7 @@ class Page(HTMLParser):
             holder = self.at
             while holder.tag in INLINE and holder.parent:
                 holder = holder.parent
-            holder.length, holder.linked = holder.length + len(text), holder.linked + min(self.linked, len(text))
-            self.blocks.append((holder, text))
+            self.blocks.append((holder, text, min(self.linked, len(text))))
         self.parts, self.linked = [], 0
 
     def leave(self, node: Node) -> None:
@@ -76,14 +92,19 @@ class Page(HTMLParser):
             self.leave(p)
         if tag in SAME_CLOSES and (same := self.holder({tag}, {"ul", "ol", "dl", "table"})):
             self.leave(same)
-        self.at = Node(tag, self.at, self.at.dropped or self.is_noise(tag, dict(attrs)))
+        self.at = Node(tag, self.at, self.at.dropped or self.is_dropped(tag, dict(attrs)))
+        names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
+        if tag not in ("article", "main") and not self.at.dropped and NOISE.search(names):
+            self.at.noise = Noise(self.at.noise, bool(APART.search(names)))
+            self.noises.append(self.at.noise)
+        if tag == "h1" and self.at.noise:
+            self.at.noise.titled = True
         self.links += tag == "a"
 
-    def is_noise(self, tag: str, attrs: dict) -> bool:
+    def is_dropped(self, tag: str, attrs: dict) -> bool:
         if tag in DROPPED or tag == "header" and not self.holder({"article", "main"}):
             return True
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
-        return tag not in ("article", "main") and bool(NOISE.search(names)) or attrs.get("role") in NOISY_ROLES or tag == "article" and "comment" in names.lower()
+        return attrs.get("role") in NOISY_ROLES or tag == "article" and "comment" in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -97,6 +118,39 @@ class Page(HTMLParser):
             if self.links:
                 self.linked += len(data)
 
+    def without_noise(self) -> list[tuple[Node, str, int]]:
+        """The blocks outside of noise.
+
+        An element that is only named like noise is a wrapper if it holds most of the
+        page's paragraphs or most of those in article elements, without the noise in
+        it. Comments and the like also need the page's title for that.
+        """
+        total = article_total = 0.0
+        for holder, text, linked in self.blocks:
+            if len(text) >= PARAGRAPH:
+                worth = points(text) * (1 - linked / len(text))
+                total, article_total = total + worth, article_total + worth * holder.in_article
+                if holder.noise:
+                    holder.noise.points += worth
+                    holder.noise.article_points += worth * holder.in_article
+        # Inner elements come after those around them.
+        for noise in reversed(self.noises):
+            most = 2 * noise.points > max(total, 1e-6) or 2 * noise.article_points > max(article_total, 1e-6)
+            if not most or noise.apart and not noise.titled:
+                noise.dropped = True
+                total, article_total = total - noise.points, article_total - noise.article_points
+            elif noise.outer:
+                noise.outer.points += noise.points
+                noise.outer.article_points += noise.article_points
+                noise.outer.titled |= noise.titled
+        for noise in self.noises:
+            noise.dropped |= bool(noise.outer and noise.outer.dropped)
+        return [b for b in self.blocks if not (b[0].noise and b[0].noise.dropped)]
+
+
+def points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by one space.
@@ -106,19 +160,22 @@ def main_text(html: str | None) -> str:
     its text that is in links. The best element is kept together with siblings
     that score well, or the whole article element around it. Menus, headers,
     footers, side bars, notices, adverts, forms, scripts and comments never
-    count. NULL, empty and broken pages without text give an empty text.
+    count; an element around the article does, whatever its name. NULL, empty and broken pages without text give an empty text.
     """
     page = Page()
     page.feed(html or "")
     page.close()
     page.end_block()
+    blocks = page.without_noise()
+    for holder, text, linked in blocks:
+        holder.length, holder.linked = holder.length + len(text), holder.linked + linked
     scored: dict[int, Node] = {}
-    for holder, text in page.blocks:
-        points, node = 1 + text.count(",") + min(len(text) / 100, 3), holder if holder.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "li", "blockquote") else holder.parent
+    for holder, text, _ in blocks:
+        worth_of_text, node = points(text), holder if holder.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "li", "blockquote") else holder.parent
         for level in range(LEVELS):
             if node is None:
                 break
-            node.score += points / (level + 1)
+            node.score += worth_of_text / (level + 1)
             if node is not holder:
                 node.length, node.linked = node.length + len(text), node.linked + (holder.linked if holder.length == len(text) else 0)
             scored[id(node)] = node
@@ -134,7 +191,7 @@ def main_text(html: str | None) -> str:
         around = around.parent
     if kept == {id(best)} and best.parent:
         kept |= {k for k, n in scored.items() if n.parent is best.parent and worth[k] >= 0.2 * worth[id(best)]}
-    return " ".join(text for holder, text in page.blocks if _inside(holder, kept))
+    return " ".join(text for holder, text, _ in blocks if _inside(holder, kept))
 
 
 def _inside(node: Node | None, kept: set[int]) -> bool:
