@@ -26,6 +26,8 @@ NOISY_ROLES = frozenset("navigation banner contentinfo complementary search form
 LEVELS = 5
 # Shorter blocks are no paragraphs.
 PARAGRAPH = 25
+# Beside the best element, what has a smaller share of its text in links belongs to the article.
+FEW_LINKS = 0.25
 
 
 class Node:
@@ -158,7 +160,7 @@ def main_text(html: str | None) -> str:
     Every block passes points for its length and commas to the elements around
     it, less for each level up. An element's points are discounted by the share of
     its text that is in links. The best element is kept together with siblings
-    that score well, or the whole article element around it. Menus, headers,
+    that score well or have few links, or the whole article element around it. Menus, headers,
     footers, side bars, notices, adverts, forms, scripts and comments never
     count; an element around the article does, whatever its name. NULL, empty and broken pages without text give an empty text.
     """
@@ -189,9 +191,34 @@ def main_text(html: str | None) -> str:
         if around.tag in ("article", "main"):
             kept = {id(around)}
         around = around.parent
-    if kept == {id(best)} and best.parent:
+    if kept == {id(best)}:
         kept |= {k for k, n in scored.items() if n.parent is best.parent and worth[k] >= 0.2 * worth[id(best)]}
-    return " ".join(text for holder, text, _ in blocks if _inside(holder, kept))
+        kept |= _beside(best, blocks)
+    return " ".join(text for holder, text, _ in blocks if _inside(holder, kept) or -id(holder) in kept)
+
+
+def _beside(best: Node, blocks: list[tuple[Node, str, int]]) -> set[int]:
+    """The siblings with few links: headings, paragraphs and sections.
+
+    An element that is alone in its parent stands for it, so its siblings are those
+    of the closest element around it that has any. Text right in that element has its
+    negative id.
+    """
+    around, node = {}, best
+    while node.parent:
+        node = node.parent
+        around[id(node)] = len(around)
+    # By distance of the common element: length and linked length of each sibling.
+    found: dict[int, dict[int, list[int]]] = {}
+    for holder, text, linked in blocks:
+        node, child = holder, None
+        while node is not best and id(node) not in around:
+            node, child = node.parent, node
+        if node is not best:
+            sizes = found.setdefault(around[id(node)], {}).setdefault(id(child) if child else -id(node), [0, 0])
+            sizes[0], sizes[1] = sizes[0] + len(text), sizes[1] + linked
+    siblings = found[min(found)] if found else {}
+    return {k for k, (length, linked) in siblings.items() if linked < FEW_LINKS * length}
 
 
 def _inside(node: Node | None, kept: set[int]) -> bool:
