@@ -42,39 +42,51 @@ def minima(items: DataFrame, least_share: float) -> DataFrame:
     return items.select("item", F.explode(F.slice(ordered, 1, keep)["shingle"]).alias("shingle"))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = SHINGLE, least_share: float = LEAST_SHARE) -> DataFrame:
-    """Documents that hold at least ``least_share`` of the word shingles of a benchmark item.
+def text_digest(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
 
-    Takes ``docs`` (doc_id, text) and ``benchmark`` (item_id, text); returns one
-    row per document and item: ``doc_id``, ``item_id``, ``n_shingles`` of the item
-    and the ``share`` of them that the document holds. A-Z count as a-z. NULL and
-    empty texts hold nothing, and items of fewer words than a shingle are found
-    nowhere. Items with the same shingles are all named. Repeated rows give one
-    row, and rows that share a doc_id count as one document; a NULL id is an id.
-    Other columns are left out. Empty tables give an empty one.
-    """
+
+def leaks_by_text(docs: DataFrame, benchmark: DataFrame, shingle: int, least_share: float) -> DataFrame:
+    """The rows of ``find_leaks`` with the ``digest`` of the text, which tells texts under one doc_id apart."""
     hashed = benchmark.select(F.col("item_id").cast("long"), F.array_distinct(shingle_hashes(F.col("text"), shingle)).alias("shingles")).where("size(shingles) > 0")
     items = save(hashed.distinct().withColumn("item", F.xxhash64("item_id", "shingles")), "items")
     seeds = minima(items, least_share).groupBy("shingle").agg(F.collect_set("item").alias("found"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    seen = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"), shingle)).alias("shingle"))
-    candidates = save(seen.join(broadcast_if_small(seeds), "shingle").select("doc_id", F.explode("found").alias("item")).distinct(), "candidates")
-
-    named = candidates.select(F.col("doc_id").alias("id")).distinct()
-    again = texts.join(broadcast_if_small(named), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    held = again.select("doc_id", F.explode(F.array_distinct(shingle_hashes(F.col("text"), shingle))).alias("shingle"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_digest(F.col("text")).alias("digest"), F.col("text").cast("string"))
+    seen = texts.select("doc_id", "digest", F.explode(shingle_hashes(F.col("text"), shingle)).alias("shingle"))
+    candidates = save(seen.join(broadcast_if_small(seeds), "shingle").select("doc_id", "digest", F.explode("found").alias("item")).distinct(), "candidates")
+
+    same_text = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of_text"))
+    named = candidates.select(F.col("doc_id").alias("id"), F.col("digest").alias("of_text")).distinct()
+    again = texts.join(broadcast_if_small(named), same_text, "left_semi")
+    held = again.select("doc_id", "digest", F.explode(F.array_distinct(shingle_hashes(F.col("text"), shingle))).alias("shingle"))
     wanted = items.select("item", F.explode("shingles").alias("shingle"))
-    matched = held.join(broadcast_if_small(wanted), "shingle").groupBy("doc_id", "item").agg(F.count_distinct("shingle").alias("n_held"))
-    verified = matched.join(candidates.withColumnRenamed("doc_id", "id"), (F.col("doc_id").eqNullSafe(F.col("id"))) & (matched["item"] == candidates["item"]), "left_semi")
+    matched = held.join(broadcast_if_small(wanted), "shingle").groupBy("doc_id", "digest", "item").agg(F.count_distinct("shingle").alias("n_held"))
+    verified = matched.join(candidates.withColumnsRenamed({"doc_id": "id", "digest": "of_text"}), same_text & (matched["item"] == candidates["item"]), "left_semi")
     share = F.col("n_held") / F.size("shingles")
     return (
         verified.join(broadcast_if_small(items), "item")
-        .select("doc_id", "item_id", F.size("shingles").cast("long").alias("n_shingles"), share.alias("share"))
+        .select("doc_id", "digest", "item_id", F.size("shingles").cast("long").alias("n_shingles"), share.alias("share"))
         .where(F.col("share") >= least_share - 1e-9)
     )
 
 
+def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = SHINGLE, least_share: float = LEAST_SHARE) -> DataFrame:
+    """Documents that hold at least ``least_share`` of the word shingles of a benchmark item.
+
+    Takes ``docs`` (doc_id, text) and ``benchmark`` (item_id, text); returns one
+    row per document and item: ``doc_id``, ``item_id``, ``n_shingles`` of the item
+    and the ``share`` of them that the document holds. A-Z count as a-z. NULL and
+    empty texts hold nothing, and items of fewer words than a shingle are found
+    nowhere. Items with the same shingles are all named. Repeated rows give one
+    row; different texts under one doc_id, or under none, are documents of their
+    own. Other columns are left out. Empty tables give an empty one.
+    """
+    return leaks_by_text(docs, benchmark, shingle, least_share).drop("digest")
+
+
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, shingle: int = SHINGLE, least_share: float = LEAST_SHARE) -> DataFrame:
     """``docs`` without those that hold a benchmark item; all columns stay. For odd rows see ``find_leaks``."""
-    leaks = save(find_leaks(docs, benchmark, shingle, least_share).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaks")
-    return docs.join(broadcast_if_small(leaks), docs["doc_id"].eqNullSafe(leaks["leaked_id"]), "left_anti")
+    found = leaks_by_text(docs, benchmark, shingle, least_share)
+    leaks = save(found.select(F.col("doc_id").alias("leaked_id"), F.col("digest").alias("leaked_text")).distinct(), "leaks")
+    same = docs["doc_id"].eqNullSafe(leaks["leaked_id"]) & (text_digest(docs["text"]) == leaks["leaked_text"])
+    return docs.join(broadcast_if_small(leaks), same, "left_anti")
