@@ -67,6 +67,8 @@ COPIES = 60
 TEXT_SAMPLE = 4_000
 LEAST_PROBABILITY = 0.7
 LEAST_MATCH = 0.6
+# A notice wrapped over several lines is looked for in so many words.
+WINDOW_WORDS = 60
 WORD = re.compile(r"[^\W_]+")
 OUT = "doc_id long, paragraph long, family string, probability double, match double, text string"
 
@@ -85,6 +87,12 @@ def match(words: set[str], template: set[str]) -> float:
     return len(words & template) / len(template)
 
 
+TEMPLATE_WORDS = {family: [frozenset(words_of(t)) for t in those] for family, those in TEMPLATES.items()}
+COMMON = frozenset("a an and any as at by in is it its no not of or that the this to with without you your all are be for from may has".split())
+# No template has so many common words that these alone make a match.
+TELLING = frozenset().union(*(t for those in TEMPLATE_WORDS.values() for t in those)) - COMMON
+
+
 def examples(texts: list[str], seed: int = 0) -> pd.DataFrame:
     """Labelled paragraphs: notices with words lost and ordinary words around them, and ordinary text."""
     rng, rows = np.random.default_rng(seed), []
@@ -129,9 +137,8 @@ class Classifier:
 
         self.temperature = min(np.geomspace(0.5, 5, 24).tolist(), key=loss)
 
-    def judge(self, paragraph: str) -> tuple[str, float, float] | None:
+    def judge(self, words: list[str]) -> tuple[str, float, float] | None:
         """Family, probability and template match of a paragraph that is a notice."""
-        words = words_of(paragraph)
         # A paragraph scores by the n-grams of known words alone, so others are skipped early.
         if len(self.words.intersection(words)) < 2:
             return None
@@ -139,11 +146,62 @@ class Classifier:
         best = int(p.argmax())
         if self.families[best] == TEXT:
             return None
-        matches = {f: max(match(set(words), set(words_of(t))) for t in those) for f, those in TEMPLATES.items()}
+        own = set(words)
+        matches = {f: max(match(own, t) for t in those) for f, those in TEMPLATE_WORDS.items()}
         family = self.families[best]
         sure = family != UNKNOWN and p[best] >= LEAST_PROBABILITY and matches[family] >= LEAST_MATCH
         return (family if sure else UNKNOWN), float(p[best]), matches.get(family, max(matches.values()))
 
+    def wrapped(self, lines: list[list[str]], start: int, end: int) -> tuple[int, tuple[str, float, float]] | None:
+        """The end of the notice of a sure family that begins in line ``start`` and goes on in the next, and its judgement."""
+        best, words = None, list(lines[start])
+        for i in range(start + 1, end):
+            if len(words) >= WINDOW_WORDS:
+                break
+            words += lines[i]
+            own = set(words)
+            if len(own & TELLING) < 2 or not any(match(own, t) >= LEAST_MATCH for those in TEMPLATE_WORDS.values() for t in those):
+                continue
+            found = self.judge(words)
+            if not found or found[0] == UNKNOWN:
+                continue
+            if best and found[0] != best[1][0]:
+                break
+            if best is None or found[2] > best[1][2]:
+                best = i + 1, found
+        return best
+
+    def notices(self, text: str) -> Iterator[tuple[int, str, float, float, str]]:
+        """First line, judgement and text of each notice: single lines, and neighbouring lines that make one together.
+
+        Lines without words, such as bare comment marks, part the paragraphs.
+        """
+        texts = text.splitlines()
+        lines = [words_of(t) for t in texts]
+        single = [self.judge(words) for words in lines]
+        sure = [bool(found) and found[0] != UNKNOWN for found in single]
+        i = 0
+        while i < len(lines):
+            end = i + 1
+            if not sure[i] and not TELLING.isdisjoint(lines[i]):
+                stop = i + 1
+                while stop < len(lines) and stop - i < WINDOW_WORDS and lines[stop] and not sure[stop]:
+                    stop += 1
+                joined = self.wrapped(lines, i, stop)
+                # An ordinary line before the notice adds nothing to its match.
+                later = joined and self.wrapped(lines, i + 1, joined[0])
+                if joined and not (later and later[1][2] >= joined[1][2]):
+                    end, found = joined
+                    # What follows in the paragraph and names no family goes on with the notice.
+                    while end < stop and single[end]:
+                        end += 1
+                    yield i, *found, "\n".join(texts[i:end])
+                    i = end
+                    continue
+            if single[i]:
+                yield i, *single[i], texts[i]
+            i = end
+
 
 def train(docs: DataFrame, text_sample: int = TEXT_SAMPLE) -> Classifier:
     """Fit the classifier on notices made from the templates, and on ordinary paragraphs.
@@ -172,9 +230,10 @@ def train(docs: DataFrame, text_sample: int = TEXT_SAMPLE) -> Classifier:
 
 
 def find_licenses(docs: DataFrame, text_sample: int = TEXT_SAMPLE) -> DataFrame:
-    """Every paragraph (line) that states a licence, one row each.
+    """Every paragraph that states a licence, one row each.
 
-    Takes ``doc_id`` and ``text``; returns ``doc_id``, the ``paragraph``'s number
+    A paragraph is a line, or several that make a notice together. Takes ``doc_id``
+    and ``text``; returns ``doc_id``, the number of the ``paragraph``'s first line
     from 0, its licence ``family`` (``unknown`` if the classifier is unsure or no
     template matches), the ``probability``, the share of the template's words that
     ``match`` and the ``text``. NULL and empty texts have no paragraphs; repeated
@@ -188,9 +247,7 @@ def find_licenses(docs: DataFrame, text_sample: int = TEXT_SAMPLE) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                for i, paragraph in enumerate((text or "").splitlines()):
-                    if found := classifier.judge(paragraph):
-                        rows.append((None if pd.isna(doc_id) else int(doc_id), i, *found, paragraph))
+                rows += [(None if pd.isna(doc_id) else int(doc_id), *notice) for notice in classifier.notices(text or "")]
             yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "family", "probability", "match", "text"]).astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, OUT)
