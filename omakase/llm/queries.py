@@ -7,10 +7,26 @@ DataFrames and are in the other modules of this package.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omakase.llm import decontamination, embeddings, extraction, fingerprints, languages, licenses, mixing, repeats, scoring, secrets
+from omakase.llm import (
+    clustering,
+    decontamination,
+    divergence,
+    embeddings,
+    extraction,
+    fingerprints,
+    languages,
+    licenses,
+    mixing,
+    repeats,
+    scoring,
+    search,
+    secrets,
+)
 from omakase.llm.storage import small_batches
 
 # Sources in order of their names weigh so much, over and over.
@@ -98,3 +114,24 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     return fingerprints.near_copies(table(spark, tables_dir, "documents"), shingle=4, bits=4)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The k-means cluster of every embedding vector, with the cluster's inertia and a digest of its centroid."""
+    found, centroids = clustering.cluster_vectors(table(spark, tables_dir, "embeddings"))
+    inertia = {r["cluster"]: r["total"] for r in found.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digest = lambda c: hashlib.sha256(",".join(map(str, c)).encode()).hexdigest()
+    facts = [(c, inertia[c], sum(inertia.values()), digest(centroids[c])) for c in sorted(inertia)]
+    per_cluster = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(per_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each source is from the other sources of its language, and its ten most typical words."""
+    return divergence.compare_sources(table(spark, tables_dir, "documents"))
+
+
+def top_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty best matches of every twentieth embedding vector among all others."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return search.top_matches(vectors.where("vec_id % 20 = 0"), vectors)

@@ -22,6 +22,18 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def save_bucketed(df: DataFrame, name: str, by: str, buckets: int) -> DataFrame:
+    """Like ``save``, but dealt into ``buckets`` files by ``by``: such tables join by it without a shuffle."""
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{table}"
+    df.write.bucketBy(buckets, by).option("path", path).format("parquet").saveAsTable(table)
+    saved = spark.table(table)
+    # The files stay and can be read; only their entry in the catalogue goes.
+    spark.sql(f"DROP TABLE {table}")
+    return saved
+
+
 def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """Mark ``df`` for a broadcast join if it has at most ``most_rows`` (narrow) rows; else leave the join to Spark."""
     return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
