@@ -19,15 +19,20 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 # Least entropy (bits a character) of a window of random characters, by character class.
 CLASSES = (("hex", re.compile(r"[0-9a-fA-F-]+"), 2.9), ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7))
-# Strings that look random and are no secrets: words, numbers, paths and UUIDs.
-ALLOWED = tuple(
-    re.compile(x)
-    for x in (r"[A-Za-z]?[a-z]+|[A-Z]+", r"[0-9_=+/-]+", r"(?:[A-Za-z]?[a-z]*[0-9]{0,4}[-_/+=]+)+[A-Za-z]?[a-z]*[0-9]{0,4}",
-              r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
-)
+# Strings that look random and are no secrets: words, numbers and UUIDs ...
+ALLOWED = re.compile(r"[A-Za-z]?[a-z]+|[A-Z]+|[0-9_=+/-]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+# ... and paths and hyphenated names, every part of which is a word with a short number.
+SEPARATOR = re.compile(r"[-_/+=]")
+NAME_PART = re.compile(r"[A-Za-z]?[a-z]*[0-9]{0,4}")
 C_LOG_C = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
 
+def allowed(s: str) -> bool:
+    """Whether ``s`` is a word, a number, a UUID, a path or a hyphenated name."""
+    parts = SEPARATOR.split(s)
+    return bool(ALLOWED.fullmatch(s)) or (len(parts) > 1 and all(map(NAME_PART.fullmatch, parts)))
+
+
 def random_part(s: str, least: float) -> tuple[int, int] | None:
     """From the first to the last window of ``s`` whose Shannon entropy is at least ``least``.
 
@@ -36,12 +41,12 @@ def random_part(s: str, least: float) -> tuple[int, int] | None:
     counts: dict[str, int] = {}
     total, first, last = 0.0, None, 0
     for i, c in enumerate(s):
-        n = counts[c] = counts.get(c, 0) + 1
-        total += C_LOG_C[n] - C_LOG_C[n - 1]
         if i >= WINDOW:
             gone = s[i - WINDOW]
             n = counts[gone] = counts[gone] - 1
             total += C_LOG_C[n] - C_LOG_C[n + 1]
+        n = counts[c] = counts.get(c, 0) + 1
+        total += C_LOG_C[n] - C_LOG_C[n - 1]
         if i >= WINDOW - 1 and math.log2(WINDOW) - total / WINDOW >= least:
             first, last = i - WINDOW + 1 if first is None else first, i + 1
     return None if first is None else (first, last)
@@ -59,7 +64,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
         s = m[0]
-        if any(x.fullmatch(s) for x in ALLOWED):
+        if allowed(s):
             continue
         least = next(t for _, kind, t in CLASSES if kind.fullmatch(s))
         if part := random_part(s, least):
