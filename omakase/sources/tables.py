@@ -110,26 +110,27 @@ def _typed_by_name(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: str, line_breaks: bool = False) -> DataFrame:
     """Read a table's CSV export with a header, binding columns by name.
 
     All values are read as text first and cast by name, because a declared
-    schema on a CSV binds by position.
+    schema on a CSV binds by position. Set ``line_breaks`` for exports whose
+    quoted text holds line breaks; each file is then read by one task.
     """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("escape", '"')
         .csv(path)
     )
     return _typed_by_name(df, table)
 
 
-def read_any(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_any(spark: SparkSession, path: str, table: str, line_breaks: bool = False) -> DataFrame:
     """Read a table from Parquet or, for a path ending in .csv, a CSV with header."""
     if path.rstrip("/").lower().endswith(".csv"):
-        return read_csv_table(spark, path, table)
+        return read_csv_table(spark, path, table, line_breaks)
     return _typed_by_name(spark.read.parquet(path), table)
 
 
@@ -139,7 +140,8 @@ def read_positional(
     """Read only the columns at the given 1-based positions, under new names.
 
     Works for Parquet and for CSV with or without a header; names in the file
-    are ignored, which suits exports whose headers are missing or generic.
+    are ignored, which suits exports whose headers are missing or generic. CSV
+    values stay text; ``headerless.read_headerless`` gives a table's typed columns.
     """
     if path.rstrip("/").lower().endswith(".csv"):
         df = spark.read.option("header", bool(header)).csv(path)
