@@ -370,31 +370,35 @@ def _run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "omakase-runs", f"{name}-{uuid.uuid4().hex}")
 
 
-def _order_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streams.read_order_stream(spark, streams.as_stream_path(table_path(tables_dir, "meal_orders")))
+def _table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return streams.read_table_stream(spark, streams.as_stream_path(table_path(tables_dir, table)), table)
+
+
+def _streamed_orders(spark: SparkSession, tables_dir: str, late: bool) -> DataFrame:
+    """Current orders after streaming the whole log."""
+    run = _run_dir(spark, "order_versions")
+    versions = os.path.join(run, "versions")
+    streams.start_order_versions(_table_stream(spark, tables_dir, "meal_orders"), versions, os.path.join(run, "_checkpoint")).awaitTermination()
+    return streams.current_orders(spark, versions, late)
 
 
 def current_orders_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the order log into a keyed current-orders table, one arrival year per batch."""
-    orders = _t(spark, tables_dir, "meal_orders")
-    table = upsert.current_orders_table(spark, os.path.join(_run_dir(spark, "current_orders_upsert"), "table"))
-    for arrived in upsert.arrival_batches(orders):
-        upsert.upsert_orders(table, arrived)
-    return table.read()
+    """Merge the order log into a table of current orders, one arrival year per batch."""
+    table = os.path.join(_run_dir(spark, "current_orders_upsert"), "table")
+    for name, arrived in upsert.arrival_batches(_t(spark, tables_dir, "meal_orders")).items():
+        upsert.upsert_orders(table, arrived, name)
+    return upsert.read_current_orders(spark, table)
 
 
 def stream_current_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the order log into a table of current orders keyed by order_id."""
-    run = _run_dir(spark, "stream_current_orders")
-    query, table = streams.start_current_orders(_order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"))
-    query.awaitTermination()
-    return table.read()
+    """The current version of every order of the streamed log."""
+    return _streamed_orders(spark, tables_dir, late=True)
 
 
 def stream_ingest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order log into an append-only conformed orders table (invalid rows quarantined)."""
     run = _run_dir(spark, "stream_ingest_orders")
-    query = streams.start_ingest_orders(_order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"))
+    query = streams.start_ingest_orders(_table_stream(spark, tables_dir, "meal_orders"), run, os.path.join(run, "_checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(os.path.join(run, "orders")).drop("batch")
 
@@ -403,54 +407,46 @@ def stream_late_row_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     """Stream the order log and divert records more than two days late into a quarantine table."""
     run = _run_dir(spark, "stream_late_row_quarantine")
     out = os.path.join(run, "late_rows")
-    query = streams.start_late_row_quarantine(_order_stream(spark, tables_dir), out, os.path.join(run, "_checkpoint"))
+    query = streams.start_late_row_quarantine(_table_stream(spark, tables_dir, "meal_orders"), out, os.path.join(run, "_checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(out)
 
 
 def stream_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming daily order count, revenue and mean rating that follow order corrections."""
-    run = _run_dir(spark, "stream_daily_kpis")
-    query, table = streams.start_daily_kpis(_order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"))
-    query.awaitTermination()
-    return streams.read_daily_kpis(table)
+    """Daily order count, revenue and mean rating of the streamed log, following order corrections."""
+    return streams.daily_kpis(_streamed_orders(spark, tables_dir, late=True))
 
 
 def stream_channel_revenue_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming hourly order count and revenue per channel, late records set aside."""
-    run = _run_dir(spark, "stream_channel_revenue_hourly")
-    query, table = streams.start_channel_windows(
-        _order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"), 60, 60
-    )
-    query.awaitTermination()
-    return streams.read_channel_windows(table)
+    """Hourly order count and revenue per channel of the streamed log, late records set aside."""
+    return streams.channel_windows(_streamed_orders(spark, tables_dir, late=False), 60, 60)
 
 
 def stream_sliding_channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming one-hour revenue per channel in windows sliding every fifteen minutes."""
-    run = _run_dir(spark, "stream_sliding_channel_revenue")
-    query, table = streams.start_channel_windows(
-        _order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"), 60, 15
-    )
-    query.awaitTermination()
-    return streams.read_channel_windows(table)
+    """One-hour revenue per channel of the streamed log, in windows sliding every fifteen minutes."""
+    return streams.channel_windows(_streamed_orders(spark, tables_dir, late=False), 60, 15)
 
 
 def stream_visit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer visits (orders separated by three idle hours or more) from the streamed log."""
-    run = _run_dir(spark, "stream_visit_sessions")
-    query, table = streams.start_accepted_orders(_order_stream(spark, tables_dir), run, os.path.join(run, "_checkpoint"))
-    query.awaitTermination()
-    return streams.visit_sessions(table.read())
+    return streams.visit_sessions(_streamed_orders(spark, tables_dir, late=False))
 
 
 def stream_review_ratings_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming daily review counts and ratings per source, repeated deliveries dropped."""
+    """Daily review counts and ratings per source of the streamed reviews, repeated deliveries dropped."""
     run = _run_dir(spark, "stream_review_ratings_daily")
-    stream = streams.read_review_stream(spark, streams.as_stream_path(table_path(tables_dir, "reviews")))
-    query, table = streams.start_review_ratings_daily(stream, run, os.path.join(run, "_checkpoint"))
-    query.awaitTermination()
-    return streams.read_review_ratings_daily(table)
+    out = os.path.join(run, "reviews")
+    streams.start_reviews(_table_stream(spark, tables_dir, "reviews"), out, os.path.join(run, "_checkpoint")).awaitTermination()
+    return streams.review_ratings_daily(spark.read.parquet(out))
+
+
+def stream_low_review_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Poor reviews, each with the order it is about, from the streams of both."""
+    run = _run_dir(spark, "stream_low_review_alerts")
+    out = os.path.join(run, "alerts")
+    reviews, orders = (_table_stream(spark, tables_dir, t) for t in ("reviews", "meal_orders"))
+    streams.start_low_review_alerts(reviews, orders, out, os.path.join(run, "_checkpoint")).awaitTermination()
+    return streams.low_review_alerts(spark.read.parquet(out))
 
 
 def revenue_exponential_smoothing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,57 +1,54 @@
-"""Batch upsert of order records into a current-orders table, restartable after any batch."""
+"""Batch upsert of order records into a table of current orders, restartable after any batch.
+
+The table is a folder with one plain Parquet folder per batch. Applying a batch again
+overwrites its folder; reading takes each order's newest version from all of them.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from omakase.operators.versions import latest_version
 from omakase.sources.tables import SCHEMAS
-from omakase.streaming.keyed_table import KeyedTable
 
 UPSERT_COLUMNS_DDL = SCHEMAS["meal_orders"].replace("date_ DATE", "order_date DATE")
 
-
-def current_orders_table(spark: SparkSession, root: str, buckets: int | None = None) -> KeyedTable:
-    """The keyed current-orders table (every order-log column, date_ named order_date).
-
-    Buckets default to the session's shuffle partitions, which a cluster sizes
-    to its data.
-    """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return KeyedTable(spark, root, ["order_id"], StructType.fromDDL(UPSERT_COLUMNS_DDL), n)
-
-
 CURRENT_ORDERS_UPSERT_SQL = """
 SELECT * RENAME (date_ AS order_date) FROM meal_orders WHERE order_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) = 1
 """
 
 
-def upsert_orders(table: KeyedTable, meal_orders: DataFrame) -> int | None:
-    """Merge every order record given into the table; the latest version of each order stays.
+def upsert_orders(table_dir: str, meal_orders: DataFrame, batch: str) -> None:
+    """Apply order records as the batch named ``batch``.
 
-    Records may come in any order and any number of times: ties and older
-    versions lose against what is stored, whatever batch they are in. The
-    high-water mark (greatest ingested_at applied) is committed with the merge
-    and tells how far the table has come; it never rejects a record. A run
-    stopped before its commit leaves the table as it was. Rows with NULL
-    order_id are dropped. Returns the batch number committed, or None when
-    there was nothing to apply.
+    Batches may come in any order and overlap: ties and older versions lose against
+    newer ones, whatever batch they are in. A run stopped half-way leaves a folder
+    that its next run overwrites. Rows with NULL order_id are dropped.
     """
-    base = table.manifest()
-    rows = meal_orders.filter(F.col("order_id").isNotNull()).withColumnRenamed("date_", "order_date")
-    touched, newest = table.touched_buckets(rows, "ingested_at")
-    if not touched:
-        return None
-    batch = base["batch"] + 1
-    marks = [m for m in (base["meta"].get("hwm"), newest and newest.isoformat(sep=" ")) if m]
-    table.merge(rows, batch, how="latest", version="ingested_at", meta={"hwm": max(marks, default=None)}, base=base, touched=touched)
-    return batch
-
-
-def arrival_batches(meal_orders: DataFrame) -> list[DataFrame]:
+    rows = meal_orders.where("order_id IS NOT NULL").withColumnRenamed("date_", "order_date")
+    rows.write.mode("overwrite").parquet(f"{table_dir}/batch={batch}")
+
+
+def _versions(spark: SparkSession, table_dir: str) -> DataFrame:
+    return spark.read.schema(f"{UPSERT_COLUMNS_DDL}, batch STRING").parquet(table_dir).drop("batch")
+
+
+def read_current_orders(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per order: its newest version in any batch (every order-log column, date_ named order_date)."""
+    return latest_version(_versions(spark, table_dir), "order_id", "ingested_at")
+
+
+def high_water_mark(spark: SparkSession, table_dir: str) -> dt.datetime | None:
+    """The latest arrival applied so far, which tells a new run where to go on; it never rejects a record."""
+    return _versions(spark, table_dir).agg(F.max("ingested_at")).first()[0]
+
+
+def arrival_batches(meal_orders: DataFrame) -> dict[str, DataFrame]:
     """The log split by calendar year of arrival, oldest first; records without an arrival time come last."""
     year = F.year("ingested_at")
     years = sorted((r[0] for r in meal_orders.select(year).distinct().collect()), key=lambda y: (y is None, y))
-    return [meal_orders.filter(year.eqNullSafe(F.lit(y))) for y in years]
+    return {str(y or "undated"): meal_orders.filter(year.eqNullSafe(F.lit(y))) for y in years}

@@ -36,20 +36,23 @@ def _arrival_files(spark, tables: str, table: str, order_col: str) -> tuple[str,
     return staged, [os.path.join(staged, f"part{p:02d}") for p in range(1, PARTS + 1)]
 
 
-def _stream_in_two_runs(spark, staged_files, start, read_result, reader=streams.read_order_stream):
-    """Run a stream over the first half of the files, stop, then restart over all of them."""
-    landing = tempfile.mkdtemp(prefix="landing-")
+def _stream_in_two_runs(spark, arrivals, start):
+    """Run a stream over the first half of each table's files, stop, then restart over all of them.
+
+    ``arrivals`` maps tables to their files; ``start`` gets one stream per table, an
+    output folder and a checkpoint. Returns the output folder.
+    """
     root = tempfile.mkdtemp(prefix="stream-out-")
-    checkpoint = os.path.join(root, "_checkpoint")
-    for i, src in enumerate(staged_files):
-        if i == PARTS // 2:
-            query, table = start(reader(spark, landing, files_per_batch=1), root, checkpoint)
-            query.awaitTermination()
-        files = [f for f in os.listdir(src) if f.endswith(".parquet")]
-        os.link(os.path.join(src, files[0]), os.path.join(landing, f"arrival{i:02d}.parquet"))
-    query, table = start(reader(spark, landing, files_per_batch=1), root, checkpoint)
-    query.awaitTermination()
-    return read_result(table, root)
+    landing = {table: tempfile.mkdtemp(prefix=f"landing-{table}-") for table in arrivals}
+    for last in (PARTS // 2, PARTS):
+        for table, files in arrivals.items():
+            for i, src in enumerate(files[:last]):
+                target = os.path.join(landing[table], f"arrival{i:02d}.parquet")
+                if not os.path.exists(target):
+                    os.link(next(os.path.join(src, f) for f in os.listdir(src) if f.endswith(".parquet")), target)
+        sources = [streams.read_table_stream(spark, landing[table], table, files_per_batch=1) for table in arrivals]
+        start(*sources, os.path.join(root, "out"), os.path.join(root, "_checkpoint")).awaitTermination()
+    return os.path.join(root, "out")
 
 
 def _check(got_df, sql, tables):
@@ -63,99 +66,71 @@ def order_arrivals(request, spark):
     return request.param, _arrival_files(spark, request.param, "meal_orders", "ingested_at")[1]
 
 
-def test_current_orders_stream(spark, order_arrivals):
+@pytest.fixture(scope="module")
+def order_versions(spark, order_arrivals):
     tables, files = order_arrivals
-    got = _stream_in_two_runs(
-        spark, files, lambda s, r, c: streams.start_current_orders(s, r, c), lambda t, r: t.read()
-    )
-    _check(got, streams.STREAM_CURRENT_ORDERS_SQL, tables)
+    return tables, _stream_in_two_runs(spark, {"meal_orders": files}, streams.start_order_versions)
 
 
-def test_daily_kpis_stream(spark, order_arrivals):
-    tables, files = order_arrivals
-    got = _stream_in_two_runs(
-        spark, files, lambda s, r, c: streams.start_daily_kpis(s, r, c), lambda t, r: streams.read_daily_kpis(t)
-    )
-    _check(got, streams.STREAM_DAILY_KPIS_SQL, tables)
+FROM_VERSIONS = {
+    "current orders": (True, lambda o: o, streams.STREAM_CURRENT_ORDERS_SQL),
+    "daily figures": (True, streams.daily_kpis, streams.STREAM_DAILY_KPIS_SQL),
+    "hourly windows": (False, lambda o: streams.channel_windows(o, 60, 60), streams.STREAM_CHANNEL_REVENUE_HOURLY_SQL),
+    "sliding windows": (False, lambda o: streams.channel_windows(o, 60, 15), streams.STREAM_SLIDING_CHANNEL_REVENUE_SQL),
+    "visits": (False, streams.visit_sessions, streams.STREAM_VISIT_SESSIONS_SQL),
+}
 
 
-def test_hourly_channel_stream(spark, order_arrivals):
-    tables, files = order_arrivals
-    got = _stream_in_two_runs(
-        spark,
-        files,
-        lambda s, r, c: streams.start_channel_windows(s, r, c, 60, 60),
-        lambda t, r: streams.read_channel_windows(t),
-    )
-    _check(got, streams.STREAM_CHANNEL_REVENUE_HOURLY_SQL, tables)
+@pytest.mark.parametrize("name", FROM_VERSIONS)
+def test_reports_on_streamed_versions(spark, order_versions, name):
+    tables, versions = order_versions
+    late, report, sql = FROM_VERSIONS[name]
+    _check(report(streams.current_orders(spark, versions, late)), sql, tables)
 
 
-def test_sliding_channel_stream(spark, order_arrivals):
+def test_ingest_stream(spark, order_arrivals):
     tables, files = order_arrivals
-    got = _stream_in_two_runs(
-        spark,
-        files,
-        lambda s, r, c: streams.start_channel_windows(s, r, c, 60, 15),
-        lambda t, r: streams.read_channel_windows(t),
-    )
-    _check(got, streams.STREAM_SLIDING_CHANNEL_REVENUE_SQL, tables)
+    out = _stream_in_two_runs(spark, {"meal_orders": files}, streams.start_ingest_orders)
+    _check(spark.read.parquet(os.path.join(out, "orders")).drop("batch"), CONFORM_MEAL_ORDERS_SQL, tables)
 
 
-def test_visit_sessions_stream(spark, order_arrivals):
+def test_late_row_stream(spark, order_arrivals):
     tables, files = order_arrivals
-    got = _stream_in_two_runs(
-        spark,
-        files,
-        lambda s, r, c: streams.start_accepted_orders(s, r, c),
-        lambda t, r: streams.visit_sessions(t.read()),
-    )
-    _check(got, streams.STREAM_VISIT_SESSIONS_SQL, tables)
+    out = _stream_in_two_runs(spark, {"meal_orders": files}, streams.start_late_row_quarantine)
+    _check(spark.read.parquet(out), streams.STREAM_LATE_ROW_QUARANTINE_SQL, tables)
 
 
-def test_ingest_stream(spark, order_arrivals):
-    tables, files = order_arrivals
+@pytest.fixture(scope="module")
+def review_arrivals(spark, order_arrivals):
+    return _arrival_files(spark, order_arrivals[0], "reviews", "review_date")[1]
 
-    def start(s, r, c):
-        return streams.start_ingest_orders(s, r, c), None
 
-    got = _stream_in_two_runs(spark, files, start, lambda t, r: spark.read.parquet(os.path.join(r, "orders")).drop("batch"))
-    _check(got, CONFORM_MEAL_ORDERS_SQL, tables)
+def test_review_ratings_stream(spark, order_arrivals, review_arrivals):
+    out = _stream_in_two_runs(spark, {"reviews": review_arrivals}, streams.start_reviews)
+    _check(streams.review_ratings_daily(spark.read.parquet(out)), streams.STREAM_REVIEW_RATINGS_DAILY_SQL, order_arrivals[0])
 
 
-def test_late_row_stream(spark, order_arrivals):
+@pytest.mark.parametrize("late", ["reviews", "meal_orders"])
+def test_alerts_wait_for_whichever_comes_later(spark, order_arrivals, review_arrivals, late):
     tables, files = order_arrivals
-
-    def start(s, r, c):
-        return streams.start_late_row_quarantine(s, os.path.join(r, "late"), c), None
-
-    got = _stream_in_two_runs(spark, files, start, lambda t, r: spark.read.parquet(os.path.join(r, "late")))
-    _check(got, streams.STREAM_LATE_ROW_QUARANTINE_SQL, tables)
-
-
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_review_ratings_stream(spark, tables):
-    files = _arrival_files(spark, tables, "reviews", "review_date")[1]
-    got = _stream_in_two_runs(
-        spark,
-        files,
-        lambda s, r, c: streams.start_review_ratings_daily(s, r, c),
-        lambda t, r: streams.read_review_ratings_daily(t),
-        reader=streams.read_review_stream,
-    )
-    _check(got, streams.STREAM_REVIEW_RATINGS_DAILY_SQL, tables)
+    arrivals = {"reviews": review_arrivals, "meal_orders": files}
+    # One side arrives newest first, so that most pairs have to wait across the restart.
+    arrivals[late] = arrivals[late][::-1]
+    out = _stream_in_two_runs(spark, arrivals, streams.start_low_review_alerts)
+    _check(streams.low_review_alerts(spark.read.parquet(out)), streams.STREAM_LOW_REVIEW_ALERTS_SQL, tables)
 
 
 @pytest.mark.parametrize("tables", ["odd"])
 def test_upsert_is_idempotent_and_resumable(spark, tables):
     orders = spark.read.parquet(table_path(tables_dir(tables), "meal_orders"))
-    table = upsert.current_orders_table(spark, os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t"), buckets=4)
-    batches = upsert.arrival_batches(orders)
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    batches = list(upsert.arrival_batches(orders).items())
     # Latest arrivals first, and one batch twice: the order of batches plays no part.
-    for arrived in [*batches[::-1], batches[0]]:
-        upsert.upsert_orders(table, arrived)
+    for name, arrived in [*batches[::-1], batches[0]]:
+        upsert.upsert_orders(table, arrived, name)
     assert len(batches) > 2
-    assert table.meta()["hwm"] == str(orders.agg(F.max("ingested_at")).first()[0])
-    _check(table.read(), upsert.CURRENT_ORDERS_UPSERT_SQL, tables)
+    assert upsert.high_water_mark(spark, table) == orders.agg(F.max("ingested_at")).first()[0]
+    _check(upsert.read_current_orders(spark, table), upsert.CURRENT_ORDERS_UPSERT_SQL, tables)
 
 
 def _order_rows(spark, rows):
@@ -166,14 +141,13 @@ def _order_rows(spark, rows):
 
 def test_upsert_keeps_ties_and_late_rows(spark):
     at = lambda day: dt.datetime(2020, 1, day)
-    table = upsert.current_orders_table(spark, os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t"), buckets=3)
-    upsert.upsert_orders(table, _order_rows(spark, [{"order_id": 1, "ingested_at": at(5), "tip": Decimal(1)}, {"order_id": 2, "ingested_at": at(3), "tip": Decimal(1)}]))
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    first = [{"order_id": 1, "ingested_at": at(5), "tip": Decimal(1)}, {"order_id": 2, "ingested_at": at(3), "tip": Decimal(1)}]
     later = [{"order_id": 3, "ingested_at": at(5)}, {"order_id": 4, "ingested_at": at(1)}, {"order_id": 1, "ingested_at": at(4), "tip": Decimal(9)}, {"order_id": 2, "ingested_at": at(4), "tip": Decimal(2)}]
-    upsert.upsert_orders(table, _order_rows(spark, later))
-    assert {r["order_id"]: r["tip"] and int(r["tip"]) for r in table.read().collect()} == {1: 1, 2: 2, 3: None, 4: None}
-    assert upsert.upsert_orders(table, _order_rows(spark, [])) is None
-    # Each bucket is one file, however many tasks wrote.
-    assert len(table.read().inputFiles()) <= 3
+    for name, rows in {"a": first, "b": later, "c": []}.items():
+        upsert.upsert_orders(table, _order_rows(spark, rows), name)
+    found = upsert.read_current_orders(spark, table).collect()
+    assert {r["order_id"]: r["tip"] and int(r["tip"]) for r in found} == {1: 1, 2: 2, 3: None, 4: None}
 
 
 def test_visits_end_after_three_idle_hours(spark):
@@ -190,7 +164,7 @@ def test_windows_start_on_the_hour_in_any_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     try:
         order = _order_rows(spark, [{"order_id": 1, "ordered_at": dt.datetime(2020, 1, 1, 12, 10), "channel": "delivery"}])
-        found = streams._window_contribution(60, 60)(order).select("window_start", "window_end").collect()
+        found = streams.channel_windows(order).select("window_start", "window_end").collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert found == [(dt.datetime(2020, 1, 1, 12), dt.datetime(2020, 1, 1, 13))]
