@@ -6,6 +6,7 @@ from omakase.functions.text import (
     blank_to_null,
     canonical_channel,
     flag_is_true,
+    item_name,
     parse_flag,
     parse_iso_date,
     squeeze_spaces,
@@ -20,6 +21,7 @@ __all__ = [
     "double_ratio",
     "exact_mean",
     "flag_is_true",
+    "item_name",
     "monday_week",
     "month_text",
     "months_between_whole",

@@ -59,3 +59,8 @@ def canonical_channel(col: Column) -> Column:
     t = F.lower(F.trim(col))
     t = F.when(t == "take away", F.lit("takeaway")).otherwise(t)
     return F.when(t != "", t)
+
+
+def item_name(item: str) -> Column:
+    """A menu item's name in lower case, trimmed and with single spaces, whatever white space it came with."""
+    return F.coalesce(F.lower(squeeze_spaces(F.col(item))), F.when(F.col(item).isNotNull(), ""))

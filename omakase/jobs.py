@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omakase.plans import approx, customers, menu, models, operations, quality, retention, revenue, staff, trends
+from omakase.plans import approx, customers, demand, menu, models, operations, quality, retention, revenue, reviews, staff, trends
 from omakase.sources import conform
 from omakase.session import checkpoint_dir
 from omakase.sources.tables import read_table, table_path
@@ -532,3 +532,35 @@ def table_turnover_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labor_cost_ratio_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labour, food and prime cost as shares of gross revenue per month of the daily sheet."""
     return operations.labor_cost_ratio_by_month(_t(spark, tables_dir, "daily_pnl"))
+
+
+def item_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each menu item expected in each of the last eight weeks of 2024, beside those sold."""
+    return demand.item_demand_forecast(_t(spark, tables_dir, "order_items"))
+
+
+def order_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each later version of an order changed."""
+    return quality.order_change_log(_t(spark, tables_dir, "meal_orders"))
+
+
+def review_words_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the reviews with the mean rating of those that use them."""
+    return reviews.review_words_by_rating(_t(spark, tables_dir, "reviews"))
+
+
+def frequent_item_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three or more menu items that guests often order together."""
+    return menu.frequent_item_sets(_t(spark, tables_dir, "order_items"))
+
+
+def menu_price_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each menu item brought per month against the menu price in force."""
+    return menu.menu_price_shortfall(_t(spark, tables_dir, "order_items"))
+
+
+def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers over the week, month and year up to each day, from stored daily summaries."""
+    stored = os.path.join(_run_dir(spark, "rolling_active_customers"), "daily_customers")
+    approx.daily_customer_sketches(_t(spark, tables_dir, "meal_orders")).write.parquet(stored)
+    return approx.active_customers(spark.read.parquet(stored))

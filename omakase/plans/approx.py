@@ -9,7 +9,9 @@ task. Each percentile is an actual input value whose rank error is bounded by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from omakase.functions import canonical_channel, month_text
@@ -18,6 +20,8 @@ from omakase.operators.versions import current_orders
 # Relative standard error of the distinct-count sketch; 1% keeps estimates
 # well within 5% of the exact count.
 DISTINCT_RSD = 0.01
+# Sketches of 2**14 registers have a standard error of 0.8% and take 16 KB a day.
+SKETCH_BITS = 14
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
@@ -89,3 +93,32 @@ def approx_heavy_hitter_items(order_items: DataFrame, min_share: float = 0.01) -
         .select("item", "units", "share")
         .orderBy(F.col("units").desc())
     )
+
+
+def daily_customer_sketches(meal_orders: DataFrame) -> DataFrame:
+    """One mergeable summary of the ordering customers per day, to be stored; repeats change nothing."""
+    known = meal_orders.where("date_ IS NOT NULL AND customer_id IS NOT NULL")
+    return known.groupBy(F.col("date_").alias("order_date")).agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"))
+
+
+def active_customers(sketches: DataFrame, days: Sequence[int] = (7, 30, 365)) -> DataFrame:
+    """Approximate distinct customers over the last ``days`` days up to each day, from daily summaries alone.
+
+    For spans of n days the calendar is cut into blocks of n days. A span is the end
+    of one block and the start of the next, and both are running unions within a
+    block, so every day costs two unions however long the span is.
+    """
+    bounds = sketches.agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")).where("first IS NOT NULL")
+    calendar = bounds.select("first", F.explode(F.sequence("first", "last")).alias("order_date"))
+    numbered = calendar.join(sketches, "order_date", "left").withColumn("day", F.datediff("order_date", "first"))
+    found = sketches.select("order_date")
+    # Days without orders give no summary, not an empty one, which would be of another size.
+    union = lambda w: F.when(F.count("customers").over(w) > 0, F.hll_union_agg("customers").over(w))
+    for n in days:
+        block = Window.partitionBy(F.floor(F.col("day") / n))
+        head = numbered.select("order_date", union(block.orderBy("day")).alias("head"))
+        tail = numbered.select(F.date_add("order_date", n - 1).alias("order_date"), union(block.orderBy(F.desc("day"))).alias("tail"))
+        joined = head.join(tail, "order_date", "left")
+        both = F.hll_union(F.coalesce("head", "tail"), F.coalesce("tail", "head"))
+        found = found.join(joined.select("order_date", F.hll_sketch_estimate(both).cast("double").alias(f"active_{n}d")), "order_date")
+    return found

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from omakase.functions import double_ratio, round_ratio
 from omakase.operators.versions import current_orders
 from omakase.plans import sqltext as q
+from omakase.sources.tables import column_names
 
 
 def _checks(table: str, counts: DataFrame, failing: dict[str, str]) -> DataFrame:
@@ -286,3 +287,36 @@ SELECT month, CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILTER (WHERE re
                  / CAST(count(rating) FILTER (WHERE reviewed) AS DOUBLE) END AS avg_order_rating
 FROM j GROUP BY month
 """
+
+
+_COMPARED = [c for c in column_names("meal_orders") if c != "ingested_at"]
+
+ORDER_CHANGE_LOG_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (order_id, ingested_at) * FROM meal_orders),
+n AS (SELECT order_id, row_number() OVER w AS version, ingested_at AS changed_at, rating AS new_rating, lag(rating) OVER w AS old_rating,
+             [{", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _COMPARED)}] AS changed,
+             revenue - lag(revenue) OVER w AS revenue_change, discount - lag(discount) OVER w AS discount_change, tip - lag(tip) OVER w AS tip_change
+      FROM v WINDOW w AS (PARTITION BY order_id ORDER BY ingested_at))
+SELECT order_id, CAST(version AS INTEGER) AS version, changed_at, list_filter(changed, lambda c: c IS NOT NULL) AS changed_columns,
+       revenue_change, discount_change, tip_change, old_rating, new_rating
+FROM n WHERE version > 1
+"""
+
+
+def order_change_log(meal_orders: DataFrame) -> DataFrame:
+    """What each later version of an order changed against the one before.
+
+    Rows of one order with the same arrival are copies. A copy follows its like, so
+    comparing neighbours finds the versions in one pass over the sorted log, without
+    removing copies first.
+    """
+    w = Window.partitionBy("order_id").orderBy("ingested_at")
+    versions = meal_orders.select(
+        "*", F.dense_rank().over(w).alias("version"), F.lag(F.struct(*_COMPARED, "ingested_at")).over(w).alias("before")
+    ).where("ingested_at > before.ingested_at")
+    changed = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in _COMPARED)))
+    change = lambda c: (F.col(c) - F.col(f"before.{c}")).cast("decimal(19,2)").alias(f"{c}_change")
+    return versions.select(
+        "order_id", "version", F.col("ingested_at").alias("changed_at"), changed.alias("changed_columns"),
+        change("revenue"), change("discount"), change("tip"), F.col("before.rating").alias("old_rating"), F.col("rating").alias("new_rating"),
+    )

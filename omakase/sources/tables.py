@@ -9,6 +9,7 @@ reports can follow the raw values where a report is defined on them.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,11 @@ ALIASES: dict[str, dict[str, str]] = {
 }
 
 
+def column_names(table: str) -> list[str]:
+    """The stored column names of one of the six tables; needs no running session."""
+    return re.findall(r"(?:^|, )(\w+) ", SCHEMAS[table])
+
+
 def schema_of(table: str) -> StructType:
     """The stored schema of one of the six tables."""
     return StructType.fromDDL(SCHEMAS[table])

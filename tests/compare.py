@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
