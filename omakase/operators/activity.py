@@ -11,9 +11,11 @@ from omakase.functions import round_ratio
 from omakase.operators.ranking import row_number_within
 
 
-def activity_summary(df: DataFrame, key: str, date: str, value: str, prefix: str = "") -> DataFrame:
+def activity_summary(df: DataFrame, key: str, date: str, value: str, *more: Column, prefix: str = "") -> DataFrame:
     """First date, last date, row count, distinct active dates and exact total of ``value`` per ``key``.
 
+    ``more`` aggregates are taken in the same pass.
+
     A plain grouped aggregate: partial aggregation on every partition keeps a
     very active entity from reaching the shuffle as more than one row per
     partition.
@@ -24,6 +26,7 @@ def activity_summary(df: DataFrame, key: str, date: str, value: str, prefix: str
         F.count(F.lit(1)).alias(f"{prefix}count"),
         F.count_distinct(date).alias(f"{prefix}active_days"),
         F.sum(value).alias(f"{prefix}total"),
+        *more,
     )
 
 

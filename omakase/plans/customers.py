@@ -456,7 +456,11 @@ SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score A
 
 
 def hourly_demand_profile(meal_orders: DataFrame) -> DataFrame:
-    """Orders, revenue and party size by weekday and hour of ordering, with orders per day."""
+    """Orders, revenue and party size by weekday and hour of ordering, with orders per day.
+
+    The days of each slot (as many as the calendar has) are kept beside its sums, so
+    that the days of a weekday follow from 168 rows and not from the log.
+    """
     cur = current_orders(meal_orders).select(
         day_name(F.col("ordered_at")).alias("weekday"),
         F.hour("ordered_at").alias("hour"),
@@ -468,11 +472,10 @@ def hourly_demand_profile(meal_orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         F.sum("revenue").cast("double").alias("revenue"),
         exact_mean(F.col("party_size"), 2, 0).alias("avg_party_size"),
+        F.collect_set("_day").alias("_days"),
     )
-    weeks = cur.filter(F.col("_day").isNotNull()).groupBy("weekday").agg(
-        F.count_distinct("_day").alias("weeks_observed")
-    )
-    return slots.join(weeks, "weekday", "left").select(
+    days = F.array_distinct(F.flatten(F.collect_list("_days").over(Window.partitionBy("weekday"))))
+    return slots.withColumn("weeks_observed", F.when(F.col("weekday").isNotNull(), F.size(days).cast("long"))).select(
         "weekday",
         "hour",
         "order_count",

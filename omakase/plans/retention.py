@@ -222,9 +222,8 @@ FROM l JOIN diners d ON l.customer_id = d.customer_id GROUP BY d.segment ORDER B
 def customer_activity_summary(meal_orders: DataFrame) -> DataFrame:
     """First and last order, order count, active days and revenue for every ordering customer."""
     cur = current_orders(meal_orders).filter(F.col("customer_id").isNotNull())
-    summary = activity_summary(cur, "customer_id", "date_", "revenue", prefix="_")
-    party = cur.groupBy("customer_id").agg(double_ratio(F.sum("party_size"), F.count("party_size")).alias("avg_party_size"))
-    return summary.join(party, "customer_id").select(
+    party = double_ratio(F.sum("party_size"), F.count("party_size")).alias("avg_party_size")
+    return activity_summary(cur, "customer_id", "date_", "revenue", party, prefix="_").select(
         "customer_id",
         F.col("_first_date").alias("first_order_date"),
         F.col("_last_date").alias("last_order_date"),

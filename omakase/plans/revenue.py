@@ -165,17 +165,18 @@ ORDER BY revenue DESC, order_id
 def quarterly_revenue_share(meal_orders: DataFrame, buckets: int = 4) -> DataFrame:
     """Each order's share of its quarter's revenue and its revenue quartile in that quarter.
 
-    Quarter totals come from a grouped aggregate joined back on (year,
-    quarter), and the quartile from ``exact_ntile``, which numbers rows by
-    range-partitioned sorting rather than gathering a quarter into one task.
+    The quartile comes from ``exact_ntile``, which numbers rows by
+    range-partitioned sorting rather than gathering a quarter into one task and
+    writes them to the checkpoint folder. Quarter totals are summed from
+    there, so the log is read and de-duplicated once.
     """
     cur = (
         current_orders(meal_orders)
         .filter(F.col("year").isNotNull() & F.col("quarter").isNotNull() & F.col("revenue").isNotNull())
         .select("order_id", F.col("date_").alias("order_date"), "year", "quarter", "revenue")
     )
-    totals = cur.groupBy("year", "quarter").agg(F.sum("revenue").alias("_total"))
     tiled = exact_ntile(cur, ["year", "quarter"], ["revenue", "order_id"], buckets, "revenue_quartile")
+    totals = tiled.groupBy("year", "quarter").agg(F.sum("revenue").alias("_total"))
     return (
         tiled.join(totals, ["year", "quarter"])
         .select(
@@ -188,7 +189,6 @@ def quarterly_revenue_share(meal_orders: DataFrame, buckets: int = 4) -> DataFra
             round_ratio(F.col("revenue"), F.col("_total"), 3, 2, 2, times=100).alias("pct_of_quarter"),
             "revenue_quartile",
         )
-        .orderBy("year", "quarter", F.col("revenue").desc(), "order_id")
     )
 
 

@@ -69,46 +69,31 @@ def staff_headcount_by_month(staff: DataFrame, first_month: str = "2015-01-01",
     not terminated by then: that is every month from the hire month up to,
     but not including, the termination month. Each person adds +1 at the hire
     month and -1 at the later of hire and termination month (so that someone who
-    leaves in the hire month never counts), and a running
-    sum per role over a grid of months gives the headcount; each role's grid
-    is one row per month, so no window grows with the staff list.
+    leaves in the hire month never counts). These events and a row of zeros per
+    role and month are summed together, and a running sum per role gives the
+    headcount; each role has one row per month, so no window grows with the staff list.
     """
-    s = _dates(staff)
-    hire_m = F.trunc("_hire", "month")
-    term_m = F.trunc("_term", "month")
-    plus = s.filter(F.col("_hire").isNotNull()).select("role", hire_m.alias("_m"), F.lit(1).alias("_d"))
-    minus = s.filter(F.col("_hire").isNotNull() & term_m.isNotNull()).select(
-        "role", F.greatest(hire_m, term_m).alias("_m"), F.lit(-1).alias("_d")
-    )
-    deltas = plus.unionByName(minus).groupBy("role", "_m").agg(F.sum("_d").alias("_d"))
-    hires = s.groupBy("role", hire_m.alias("_m")).agg(F.count(F.lit(1)).alias("hires"))
-    leavers = s.filter(F.col("_term").isNotNull()).groupBy("role", term_m.alias("_m")).agg(
-        F.count(F.lit(1)).alias("leavers")
+    start, end = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
+    hired, left = F.trunc("_hire", "month"), F.trunc("_term", "month")
+    # Those hired or gone before the range count from its first month on.
+    event = lambda month, step, hire, leave: F.struct(month.alias("_m"), F.lit(step).alias("_d"), F.lit(hire).alias("hires"), F.lit(leave).alias("leavers"))
+    events = F.array(
+        event(F.greatest(hired, start), 1, 0, 0),
+        event(F.when(hired.isNotNull() & left.isNotNull(), F.greatest(hired, left, start)), -1, 0, 0),
+        event(hired, 0, 1, 0),
+        event(left, 0, 0, 1),
     )
-    start = F.lit(first_month).cast("date")
-    end = F.lit(last_month).cast("date")
-    grid = (
-        s.select("role")
-        .distinct()
-        .select("role", F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+    s = _dates(staff).withColumn("_hired", hired)
+    # greatest() skips NULL: someone without a hire date never counts as staff.
+    changes = s.select("role", "_hired", F.posexplode(events).alias("_pos", "_e")).where("_pos > 0 OR _hired IS NOT NULL").select("role", "_e.*")
+    months = F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).alias("_m")
+    zeros = s.select("role").distinct().select("role", months, F.lit(0).alias("_d"), F.lit(0).alias("hires"), F.lit(0).alias("leavers"))
+    sums = changes.where(F.col("_m").between(start, end)).unionByName(zeros).groupBy("role", "_m").agg(
+        *(F.sum(c).alias(c) for c in ("_d", "hires", "leavers"))
     )
-    # Carry every delta before the range into the first month so the running sum starts right.
-    early = deltas.filter(F.col("_m") < start).groupBy("role").agg(F.sum("_d").alias("_d")).withColumn("_m", start)
-    in_range = deltas.filter((F.col("_m") >= start) & (F.col("_m") <= end))
-    steps = early.unionByName(in_range).groupBy("role", "_m").agg(F.sum("_d").alias("_d"))
     running = Window.partitionBy("role").orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
-    counted = (
-        grid.join(steps, ["role", "_m"], "left")
-        .withColumn("headcount", F.sum(F.coalesce(F.col("_d"), F.lit(0))).over(running).cast("long"))
-        .join(hires, ["role", "_m"], "left")
-        .join(leavers, ["role", "_m"], "left")
-    )
-    return counted.select(
-        month_text(F.col("_m")).alias("month"),
-        "role",
-        "headcount",
-        F.coalesce(F.col("hires"), F.lit(0)).alias("hires"),
-        F.coalesce(F.col("leavers"), F.lit(0)).alias("leavers"),
+    return sums.select(
+        month_text(F.col("_m")).alias("month"), "role", F.sum("_d").over(running).alias("headcount"), "hires", "leavers"
     ).orderBy("month", "role")
 
 

@@ -274,3 +274,13 @@ def test_conform_jobs_write_table_and_quarantine(spark, tmp_path):
     assert [r["staff_id"] for r in out.collect()] == [1]
     assert [r["staff_id"] for r in spark.read.parquet(f"{path}_quarantine").collect()] == [2]
 
+
+
+def test_staff_without_a_role_are_counted(spark):
+    rows = [(1, None, "2014-03-01", None), (2, None, "2015-02-10", "2015-02-20"), (3, "chef", "2015-01-05", "2015-03-01"), (4, "chef", None, "2015-02-01")]
+    found = staff.staff_headcount_by_month(spark.createDataFrame(rows, "staff_id long, role string, hire_date string, termination_date string"), last_month="2015-03-01")
+    assert [tuple(r) for r in found.collect()] == [
+        ("2015-01", None, 1, 0, 0), ("2015-01", "chef", 1, 1, 0),
+        ("2015-02", None, 1, 1, 1), ("2015-02", "chef", 1, 0, 1),
+        ("2015-03", None, 1, 0, 0), ("2015-03", "chef", 0, 0, 1),
+    ]
