@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -14,7 +15,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CLOSES_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 SAME_CLOSES = frozenset("li dt dd tr td th option".split())
 # Elements that are never part of an article.
-DROPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
+DROPPED = frozenset("head script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split())
+# What a page's head holds; any other element ends it.
+HEAD_PARTS = frozenset("base link meta title script style noscript template".split())
 NOISE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|banners?|side-?bars?|nav(?:bar|igation)?|menus?|breadcrumbs?|footers?|(?<!article.)(?<!entry.)(?<!post.)(?<!story.)headers?|mastheads?|"
     r"comments?|disqus|repl(?:y|ies)|notices?|cookies?|consent|gdpr|pop-?ups?|modals?|overlays?|newsletters?|subscri(?:be|ption)|shar(?:e|ing)|social|related|recommended|widgets?|forms?|login|search)(?:$|[\s_-])",
@@ -22,7 +25,7 @@ NOISE = re.compile(
 )
 # What can hold more text than the article, or all text of a page that has none.
 APART = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies)|cookies?|consent|gdpr|pop-?ups?|modals?|overlays?)(?:$|[\s_-])", re.IGNORECASE)
-NOISY_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
+NOISY_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
 LEVELS = 5
 # Shorter blocks are no paragraphs.
 PARAGRAPH = 25
@@ -31,10 +34,13 @@ FEW_LINKS = 0.25
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "score", "length", "linked", "noise", "in_article")
+    __slots__ = ("tag", "parent", "depth", "block", "dropped", "score", "length", "linked", "noise", "in_article")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.depth: int = parent.depth + 1 if parent else 0
+        # The closest element that is not part of a line of text.
+        self.block: Node = parent.block if parent and tag in INLINE else self
         self.score, self.length, self.linked = 0.0, 0, 0
         self.noise: Noise | None = parent and parent.noise
         self.in_article: bool = tag in ("article", "main") or bool(parent and parent.in_article)
@@ -56,6 +62,8 @@ class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.at = Node("html", None, False)
+        # The open elements of each tag, outermost first: nothing has to walk up the tree.
+        self.open: dict[str, list[Node]] = defaultdict(list)
         self.blocks: list[tuple[Node, str, int]] = []
         self.noises: list[Noise] = []
         self.parts: list[str] = []
@@ -64,39 +72,41 @@ class Page(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            holder = self.at
-            while holder.tag in INLINE and holder.parent:
-                holder = holder.parent
-            self.blocks.append((holder, text, min(self.linked, len(text))))
+            self.blocks.append((self.at.block, text, min(self.linked, len(text))))
         self.parts, self.linked = [], 0
 
     def leave(self, node: Node) -> None:
-        while self.at is not node:
-            self.links -= self.at.tag == "a"
-            self.at = self.at.parent
-        self.links -= node.tag == "a"
-        self.at = node.parent
-
-    def holder(self, tags: frozenset | set, stop: frozenset | set = frozenset()) -> Node | None:
-        node = self.at
-        while node.parent and node.tag not in tags:
-            if node.tag in stop:
-                return None
-            node = node.parent
-        return node if node.parent else None
+        while True:
+            left, self.at = self.at, self.at.parent
+            self.open[left.tag].pop()
+            self.links -= left.tag == "a"
+            if left is node:
+                break
+
+    def end_head(self) -> None:
+        """A head without an end tag ends where the first thing comes that belongs to the body."""
+        if self.open["head"]:
+            self.leave(self.open["head"][-1])
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self.end_block()
+        if tag not in HEAD_PARTS and tag != "html":
+            self.end_head()
         if tag in VOID or tag in ("html", "body"):
             return
-        if tag in CLOSES_P and (p := self.holder({"p"}, CLOSES_P - {"p"})):
-            self.leave(p)
-        if tag in SAME_CLOSES and (same := self.holder({tag}, {"ul", "ol", "dl", "table"})):
-            self.leave(same)
-        self.at = Node(tag, self.at, self.at.dropped or self.is_dropped(tag, dict(attrs)))
+        # No element that closes a paragraph is ever inside an open one.
+        if tag in CLOSES_P and self.open["p"]:
+            self.leave(self.open["p"][-1])
+        if tag in SAME_CLOSES and self.open[tag]:
+            same = self.open[tag][-1]
+            if not any(self.open[t] and self.open[t][-1].depth > same.depth for t in ("ul", "ol", "dl", "table")):
+                self.leave(same)
         names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
-        if tag not in ("article", "main") and not self.at.dropped and NOISE.search(names):
+        self.at = Node(tag, self.at, self.at.dropped or self.is_dropped(tag, dict(attrs)))
+        self.open[tag].append(self.at)
+        # A form can be around the whole page, so it is judged like elements named like noise.
+        if tag not in ("article", "main") and not self.at.dropped and ("form" in (tag, dict(attrs).get("role")) or NOISE.search(names)):
             self.at.noise = Noise(self.at.noise, bool(APART.search(names)))
             self.noises.append(self.at.noise)
         if tag == "h1" and self.at.noise:
@@ -104,17 +114,19 @@ class Page(HTMLParser):
         self.links += tag == "a"
 
     def is_dropped(self, tag: str, attrs: dict) -> bool:
-        if tag in DROPPED or tag == "header" and not self.holder({"article", "main"}):
+        if tag in DROPPED or tag == "header" and not self.at.in_article:
             return True
         return attrs.get("role") in NOISY_ROLES or tag == "article" and "comment" in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        if node := self.holder({tag}):
-            self.leave(node)
+        if self.open[tag]:
+            self.leave(self.open[tag][-1])
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self.end_head()
         if not self.at.dropped:
             self.parts.append(data)
             if self.links:
@@ -162,7 +174,7 @@ def main_text(html: str | None) -> str:
     its text that is in links. The best element is kept together with siblings
     that score well or have few links, or the whole article element around it. Menus, headers,
     footers, side bars, notices, adverts, forms, scripts and comments never
-    count; an element around the article does, whatever its name. NULL, empty and broken pages without text give an empty text.
+    count; an element around the article does, whatever its name, also a form. NULL, empty and broken pages without text give an empty text.
     """
     page = Page()
     page.feed(html or "")
@@ -194,7 +206,8 @@ def main_text(html: str | None) -> str:
     if kept == {id(best)}:
         kept |= {k for k, n in scored.items() if n.parent is best.parent and worth[k] >= 0.2 * worth[id(best)]}
         kept |= _beside(best, blocks)
-    return " ".join(text for holder, text, _ in blocks if _inside(holder, kept) or -id(holder) in kept)
+    inside: dict[int, bool] = {}
+    return " ".join(text for holder, text, _ in blocks if _inside(holder, kept, inside) or -id(holder) in kept)
 
 
 def _beside(best: Node, blocks: list[tuple[Node, str, int]]) -> set[int]:
@@ -210,23 +223,34 @@ def _beside(best: Node, blocks: list[tuple[Node, str, int]]) -> set[int]:
         around[id(node)] = len(around)
     # By distance of the common element: length and linked length of each sibling.
     found: dict[int, dict[int, list[int]]] = {}
+    # The common element and the sibling for each element already looked up; None for those in the best one.
+    places: dict[int, tuple[int, int] | None] = {id(best): None}
     for holder, text, linked in blocks:
-        node, child = holder, None
-        while node is not best and id(node) not in around:
-            node, child = node.parent, node
-        if node is not best:
-            sizes = found.setdefault(around[id(node)], {}).setdefault(id(child) if child else -id(node), [0, 0])
+        if id(holder) in around:
+            place = around[id(holder)], -id(holder)
+        else:
+            node, path = holder, []
+            while id(node) not in places and id(node) not in around:
+                path.append(id(node))
+                node = node.parent
+            place = (around[id(node)], path[-1]) if id(node) in around else places[id(node)]
+            places.update(dict.fromkeys(path, place))
+        if place:
+            sizes = found.setdefault(place[0], {}).setdefault(place[1], [0, 0])
             sizes[0], sizes[1] = sizes[0] + len(text), sizes[1] + linked
     siblings = found[min(found)] if found else {}
     return {k for k, (length, linked) in siblings.items() if linked < FEW_LINKS * length}
 
 
-def _inside(node: Node | None, kept: set[int]) -> bool:
-    while node is not None:
-        if id(node) in kept:
-            return True
+def _inside(node: Node | None, kept: set[int], known: dict[int, bool]) -> bool:
+    """Whether an element or one around it is ``kept``; ``known`` holds what was found for others."""
+    path = []
+    while node is not None and id(node) not in kept and id(node) not in known:
+        path.append(id(node))
         node = node.parent
-    return False
+    found = node is not None and (id(node) in kept or known[id(node)])
+    known.update(dict.fromkeys(path, found))
+    return found
 
 
 @F.pandas_udf(T.StringType())
