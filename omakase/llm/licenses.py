@@ -25,30 +25,72 @@ TEMPLATES = {
     "apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "SPDX-License-Identifier: Apache-2.0",
     ),
     "mit": (
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
+        "SPDX-License-Identifier: MIT",
+        "License: MIT",
     ),
     "bsd": (
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
+        "Licensed under the BSD 3-Clause License.",
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+    ),
+    "zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely.",
+        "Released under the zlib License.",
+        "SPDX-License-Identifier: Zlib",
+    ),
+    "boost": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "SPDX-License-Identifier: BSL-1.0",
     ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "License: GPL-2.0-only",
+    ),
+    "lgpl": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "License: LGPL-3.0-only",
+    ),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "License: AGPL-3.0-only",
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
+    ),
+    "eclipse": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
     ),
     "creative-commons": (
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Creative Commons Attribution-ShareAlike License",
+        "SPDX-License-Identifier: CC-BY-4.0",
     ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "To the extent possible under law, the author has waived all copyright and related rights to this work (CC0).",
+        "SPDX-License-Identifier: Unlicense",
+        "SPDX-License-Identifier: CC0-1.0",
     ),
     "proprietary": (
         "All rights reserved.",
@@ -207,12 +249,13 @@ def train(docs: DataFrame, text_sample: int = TEXT_SAMPLE) -> Classifier:
     """Fit the classifier on notices made from the templates, and on ordinary paragraphs.
 
     The ordinary ones are the last lines of about ``text_sample`` documents, spread
-    evenly, without those that match a template.
+    evenly by id and text and never more than twice as many, without those that
+    match a template.
     """
     every = max(1, docs.count() // text_sample)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0)
     lines = sample.select(F.element_at(F.split(F.col("text").cast("string"), r"\R"), -1).alias("line"))
-    texts = sorted(r["line"] for r in lines.where("length(line) BETWEEN 1 AND 2000").collect())
+    texts = sorted(r["line"] for r in lines.where("length(line) BETWEEN 1 AND 2000").distinct().limit(2 * text_sample).collect())
     notices = [set(words_of(t)) for those in (*TEMPLATES.values(), UNNAMED) for t in those]
     frame = examples([t for t in texts if not any(match(set(words_of(t)), n) >= LEAST_MATCH for n in notices)])
     families = [*TEMPLATES, UNKNOWN, TEXT]
