@@ -22,6 +22,7 @@ from pyspark.sql import Window as W
 from omakase.llm.storage import small_batches
 
 BLOCK_WORDS = 128
+TASK_SLOTS = 100_000
 SHARD_BLOCKS = 4096
 CHUNK_DOCS = 500
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,7 +77,8 @@ def place(docs: DataFrame, sources: DataFrame, n_docs: int, with_text: bool) ->
     The words of a source are counted in chunks of some hundred documents and
     then over the chunks, so that no task sees a whole source.
     """
-    chunk = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, n_docs // CHUNK_DOCS)))
+    # By id and text, so that rows without an id spread as well.
+    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, n_docs // CHUNK_DOCS)))
     sized = docs.select(
         F.col("doc_id").cast("long"),
         F.col("source"),
@@ -126,7 +128,9 @@ def draw(sources: list[dict], shard_blocks: int, seed: int, docs: DataFrame) ->
     )
     numbered = drawn.union(lacking).withColumn("first", F.sum("draws").over(W.partitionBy("source_no").orderBy("shard")) - F.col("draws"))
     # Spark takes a table made from a few draws for small and would broadcast it; a merge join holds at any size.
-    return numbered.repartition("shard", "source_no").mapInPandas(fill, SLOT_SCHEMA).hint("merge")
+    # The number of tasks follows from the slots that they make, not from the few draws.
+    tasks = math.ceil(int(quota.sum()) / TASK_SLOTS) or 1
+    return numbered.where("draws > 0").repartition(tasks, "shard", "source_no").mapInPandas(fill, SLOT_SCHEMA).hint("merge")
 
 
 def cut_texts(placed: DataFrame, block_words: int) -> DataFrame:
