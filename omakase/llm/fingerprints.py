@@ -12,7 +12,8 @@ sides. Every close pair meets in some shard; pairs are then judged on all bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,9 @@ from omakase.llm.components import connected_components, spanning_forest
 from omakase.llm.storage import broadcast_if_small, save, small_batches
 
 SHARD_SIZE = 4096
+# Fingerprints that walk through the trees together.
+WALK = 200_000
+HELD_LINKS = 2_000_000
 SAMPLE = 50_000
 FIELDS = 3
 FINGERPRINT_SCHEMA = "doc_id long, fingerprint long"
@@ -120,11 +124,12 @@ def route(points: np.ndarray, nodes: list[tuple[int, int, int, int]], reach: int
 def links(points: np.ndarray, field: int, bits: int) -> np.ndarray:
     """A forest that spans the same points as all pairs at most ``bits`` apart.
 
-    A large shard is first cut further by a tree of its own.
+    A large shard is first cut further by a tree of its own. Pairs are reduced to a
+    forest whenever ``HELD_LINKS`` have come together, so memory doesn't grow with them.
     """
     reach, own = bits // FIELDS, fields(points)[field]
     nodes = plant(own, SHARD_SIZE, reach) if len(points) > SHARD_SIZE else []
-    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    a, b, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
     for _, rows in route(own, nodes, reach):
         there = points[rows]
         for i in range(0, len(rows), 128):
@@ -133,9 +138,25 @@ def links(points: np.ndarray, field: int, bits: int) -> np.ndarray:
             # Of all that one row is close to, a link to each is enough: no pairs among them.
             a.append(rows[x[new] + i])
             b.append(rows[y[new] + i])
+            held += len(a[-1])
+            if held > HELD_LINKS:
+                forest = spanning_forest(np.arange(len(points)), np.concatenate(a), np.concatenate(b))
+                a, b, held = [forest[:, 0]], [forest[:, 1]], 0
     return spanning_forest(points.view(np.int64), np.concatenate(a), np.concatenate(b))
 
 
+def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The arrays put together into ones of at least ``WALK`` values, but for the last."""
+    held: list[np.ndarray] = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= WALK:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
+
+
 def near_copies(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """Groups of documents whose fingerprints are linked by steps of at most ``bits`` bits.
 
@@ -156,8 +177,8 @@ def near_copies(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     trees = [plant(x, size, bits // FIELDS) for x in fields(sample.to_numpy(np.int64).view(np.uint64))]
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            signed = batch["fingerprint"].to_numpy(np.int64)
+        # A walk through the trees costs little more for many fingerprints than for a few.
+        for signed in gathered(batch["fingerprint"].to_numpy(np.int64) for batch in batches):
             for field, own in enumerate(fields(signed.view(np.uint64))):
                 for shard, rows in route(own, trees[field], bits // FIELDS):
                     yield pd.DataFrame({"field": field, "shard": shard, "fingerprint": signed[rows]})
@@ -166,7 +187,8 @@ def near_copies(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
         found = links(shard["fingerprint"].to_numpy(np.int64).view(np.uint64), int(key[0]), bits)
         return pd.DataFrame(found, columns=["a", "b"])
 
-    dealt = points.select("fingerprint").mapInPandas(deal, "field int, shard long, fingerprint long")
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n / WALK))
+    dealt = points.select("fingerprint").repartition(tasks, "fingerprint").mapInPandas(deal, "field int, shard long, fingerprint long")
     found = dealt.groupBy("field", "shard").applyInPandas(search, "a long, b long")
     groups = connected_components(found).withColumnRenamed("id", "fingerprint")
     joined = points.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
