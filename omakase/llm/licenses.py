@@ -41,6 +41,7 @@ TEMPLATES = {
     ),
     "isc": (
         "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted.",
         "Released under the ISC License.",
         "SPDX-License-Identifier: ISC",
     ),
@@ -73,10 +74,12 @@ TEMPLATES = {
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License, version 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ),
     "eclipse": (
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the Eclipse Public License, version 2.0.",
         "SPDX-License-Identifier: EPL-2.0",
     ),
     "creative-commons": (
