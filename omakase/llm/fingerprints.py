@@ -27,7 +27,7 @@ from omakase.llm.storage import broadcast_if_small, save, small_batches
 SHARD_SIZE = 4096
 # Fingerprints that walk through the trees together.
 WALK = 200_000
-HELD_LINKS = 2_000_000
+HELD_LINKS = 500_000
 SAMPLE = 50_000
 FIELDS = 3
 FINGERPRINT_SCHEMA = "doc_id long, fingerprint long"
