@@ -2,9 +2,9 @@
 
 Seed and extend: winnowing picks anchors (short word sequences) so that any
 shared passage of ``length`` words has a common one. Anchors found in two
-documents are the seeds. Around each seed the match grows both ways, word window
-by word window, for as long as an earlier document holds the same sequence; what
-comes out are the maximal repeats of at least ``length`` words.
+documents are the seeds. Every window of ``length`` words around a seed is then
+looked up by its hash, and windows that an earlier document holds as well merge
+where they overlap; what comes out are the maximal repeats of at least ``length`` words.
 """
 
 from __future__ import annotations
