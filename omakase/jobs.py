@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from omakase.plans import approx, customers, demand, menu, models, operations, quality, retention, revenue, reviews, staff, trends
+from omakase.plans import approx, customers, demand, menu, models, operations, quality, retention, revenue, reviews, sales, staff, trends
 from omakase.sources import conform
 from omakase.session import checkpoint_dir
 from omakase.sources.tables import read_table, table_path
@@ -564,3 +564,41 @@ def rolling_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = os.path.join(_run_dir(spark, "rolling_active_customers"), "daily_customers")
     approx.daily_customer_sketches(_t(spark, tables_dir, "meal_orders")).write.parquet(stored)
     return approx.active_customers(spark.read.parquet(stored))
+
+
+def sales_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of sales: each order's revenue divided among the items sold in it."""
+    facts = sales.sales_facts(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "diners"))
+    stored = os.path.join(_run_dir(spark, "sales_fact_table"), "sales")
+    facts.write.parquet(stored)
+    return spark.read.parquet(stored)
+
+
+def order_item_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's revenue and discount against the prices of the units sold in it."""
+    return sales.order_item_reconciliation(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "order_items"))
+
+
+def month_close_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's revenue changed after the month closed."""
+    return sales.month_close_restatement(_t(spark, tables_dir, "meal_orders"))
+
+
+def kitchen_load_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders waiting at the same time on each day, with the time of the peak."""
+    return sales.kitchen_load_by_day(_t(spark, tables_dir, "meal_orders"))
+
+
+def menu_engineering_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's menu items as stars, plowhorses, puzzles and dogs."""
+    return menu.menu_engineering_matrix(_t(spark, tables_dir, "order_items"))
+
+
+def first_order_items_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which items of a first order go with coming back within 30 days."""
+    return retention.first_order_items_retention(_t(spark, tables_dir, "meal_orders"), _t(spark, tables_dir, "order_items"))
+
+
+def signup_source_first_year_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-year spend of the diners won through each signup source."""
+    return retention.signup_source_first_year_value(_t(spark, tables_dir, "diners"), _t(spark, tables_dir, "meal_orders"))

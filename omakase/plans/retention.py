@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from omakase.functions import double_ratio, exact_mean, month_text, months_between_whole, parse_iso_date, round_ratio
+from omakase.functions import double_ratio, exact_mean, item_name, month_text, months_between_whole, parse_iso_date, round_ratio, squeeze_spaces
 from omakase.operators.activity import activity_summary, event_gaps
 from omakase.operators.versions import current_orders
 from omakase.plans import sqltext as q
@@ -367,3 +367,79 @@ c AS (SELECT k.period, count(*) AS eligible,
 SELECT period, eligible, surviving, {q.exact_round('surviving', 'eligible', 2, times=100)} AS survival_pct
 FROM c ORDER BY period
 """
+
+
+FIRST_ORDER_ITEMS_RETENTION_SQL = f"""
+WITH o AS (SELECT order_id, customer_id, date_ FROM ({q.current_orders()}) WHERE customer_id IS NOT NULL AND date_ IS NOT NULL),
+f AS (SELECT customer_id, min(date_) AS first_day FROM o GROUP BY 1),
+c AS (SELECT customer_id, first_day, bool_or(date_ - first_day BETWEEN 1 AND 30) AS back FROM o JOIN f USING (customer_id) GROUP BY ALL),
+t AS (SELECT count(*) AS all_customers, count(*) FILTER (back) AS all_back FROM c),
+i AS (SELECT DISTINCT customer_id, back, {q.item_name("item")} AS item
+      FROM c JOIN o USING (customer_id) JOIN order_items USING (order_id) WHERE date_ = first_day),
+g AS (SELECT item, count(*) AS customers, count(*) FILTER (back) AS returned FROM i GROUP BY 1)
+SELECT item, customers, returned, {q.exact_round("returned", "customers", 2, times=100)} AS retention_pct,
+       {q.exact_round("returned * all_customers - all_back * customers", "customers * all_customers", 2, times=100)} AS gap_pct
+FROM g, t
+"""
+
+
+def first_order_items_retention(meal_orders: DataFrame, order_items: DataFrame, within_days: int = 30) -> DataFrame:
+    """Which items of a customer's first order day go with coming back within ``within_days`` days.
+
+    ``gap_pct`` sets an item's share of returning customers against that of all
+    customers. First orders are found by customer and day together, which spreads a busy
+    customer's orders over the tasks.
+    """
+    days = _customer_days(meal_orders).withColumn("first_day", F.min("date_").over(Window.partitionBy("customer_id")))
+    gap = F.datediff("date_", "first_day")
+    customers = days.groupBy("customer_id", F.col("first_day").alias("date_")).agg(F.max(gap.between(1, within_days).cast("long")).alias("back"))
+    overall = customers.agg(F.count(F.lit(1)).alias("all_customers"), F.sum("back").alias("all_back"))
+    first_orders = _dated(meal_orders).select("order_id", "customer_id", "date_").join(customers, ["customer_id", "date_"])
+    ordered = order_items.select("order_id", item_name("item").alias("item")).join(first_orders, "order_id")
+    items = ordered.groupBy("customer_id", "item").agg(F.first("back").alias("back")).groupBy("item").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("back").alias("returned")
+    )
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
+    ahead = wide("returned") * wide("all_customers") - wide("all_back") * wide("customers")
+    return items.join(F.broadcast(overall)).select(
+        "item",
+        "customers",
+        "returned",
+        round_ratio(F.col("returned"), F.col("customers"), 2, times=100).alias("retention_pct"),
+        round_ratio(ahead, wide("customers") * wide("all_customers"), 2, times=100).alias("gap_pct"),
+    )
+
+
+SIGNUP_SOURCE_FIRST_YEAR_VALUE_SQL = f"""
+WITH d AS (SELECT customer_id, signup_source, {q.parse_iso_date("joined_date")} AS joined FROM diners),
+k AS (SELECT * FROM d WHERE joined + 364 <= DATE '2024-12-31'),
+o AS (SELECT customer_id, count(*) AS orders, sum(revenue) AS revenue FROM ({q.current_orders()}) JOIN k USING (customer_id)
+      WHERE date_ BETWEEN joined AND joined + 364 GROUP BY 1)
+SELECT signup_source, CAST(year(joined) AS INTEGER) AS join_year, count(*) AS diners, count(orders) AS ordering_diners,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS revenue,
+       {q.exact_round("coalesce(sum(revenue), 0)", "count(*)", 2, num_scale=2)} AS revenue_per_diner
+FROM k LEFT JOIN o USING (customer_id) GROUP BY ALL
+"""
+
+
+def signup_source_first_year_value(diners: DataFrame, meal_orders: DataFrame, last_day: str = "2024-12-31") -> DataFrame:
+    """What diners won through each signup source spend in their first 365 days, per joining year.
+
+    Diners whose first year is not over by ``last_day`` are left out, since their spend
+    would look too small. Orders are summed per customer and day before they meet the
+    diner, so a busy account brings at most one row a day.
+    """
+    joined = parse_iso_date(squeeze_spaces(F.col("joined_date")))
+    known = diners.select("customer_id", "signup_source", joined.alias("joined")).where(F.date_add("joined", 364) <= F.lit(last_day).cast("date"))
+    days = _dated(meal_orders).groupBy("customer_id", "date_").agg(F.sum("revenue").alias("revenue"))
+    in_year = (known["customer_id"] == days["customer_id"]) & days["date_"].between(F.col("joined"), F.date_add("joined", 364))
+    per_diner = known.join(days, in_year, "left").groupBy(known["customer_id"], "signup_source", "joined").agg(
+        F.count("date_").alias("days"), F.sum("revenue").alias("revenue")
+    )
+    revenue = F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)")
+    return per_diner.groupBy("signup_source", F.year("joined").alias("join_year")).agg(
+        F.count(F.lit(1)).alias("diners"),
+        F.count_if(F.col("days") > 0).alias("ordering_diners"),
+        revenue.alias("revenue"),
+        round_ratio(revenue, F.count(F.lit(1)), 2, num_scale=2).alias("revenue_per_diner"),
+    )

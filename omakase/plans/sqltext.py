@@ -68,6 +68,11 @@ def canonical_channel(expr: str) -> str:
     return f"(CASE WHEN {t} = 'take away' THEN 'takeaway' WHEN {t} = '' THEN NULL ELSE {t} END)"
 
 
+def item_name(expr: str) -> str:
+    """SQL: a menu item's name in lower case, trimmed and with single spaces."""
+    return rf"lower(trim(regexp_replace({expr}, '{UNICODE_SPACE}', ' ', 'g')))"
+
+
 def ratio_units(num: str, den: str, places: int, num_scale: int = 0, den_scale: int = 0, times: int = 1) -> str:
     """SQL for ``times * num / den`` rounded half away from zero, in whole 10**-places (HUGEINT)."""
     n = f"CAST(({num}) * {10**num_scale} AS HUGEINT)"
