@@ -602,3 +602,8 @@ def first_order_items_retention(spark: SparkSession, tables_dir: str) -> DataFra
 def signup_source_first_year_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-year spend of the diners won through each signup source."""
     return retention.signup_source_first_year_value(_t(spark, tables_dir, "diners"), _t(spark, tables_dir, "meal_orders"))
+
+
+def review_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What reviews talk about, and each topic's share over the months."""
+    return reviews.review_topics(_t(spark, tables_dir, "reviews"))
