@@ -55,6 +55,16 @@ def test_item_sets_equal_brute_force(spark, percent):
     assert menu.frequent_item_sets(spark.createDataFrame([], "order_id long, item string")).count() == 0
 
 
+def test_item_sets_of_a_long_menu(spark):
+    # Made-up orders: 130 dishes, more than one number has bits for. Three far apart go together.
+    baskets = [{0, 63, 129}] * 5 + [{i, i + 1} for i in range(129)]
+    rows = [(o, f"dish {i:03}") for o, items in enumerate(baskets) for i in items]
+    got = menu.frequent_item_sets(spark.createDataFrame(rows, "order_id long, item string"), 3).collect()
+    assert [(r["items"], r["order_count"]) for r in got] == [(["dish 000", "dish 063", "dish 129"], 5)]
+    bits = spark.createDataFrame([(3, 1), (1, 1), (3, 0)], "a long, b long")
+    assert menu.orders_with_sets(bits, [(0,), (0, 1), (0, 1, 64)]) == {(0,): 3, (0, 1): 2, (0, 1, 64): 1}
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_stored_summaries_answer_any_span(spark, tables, tmp_path):
     orders = read_table(spark, tables_dir(tables), "meal_orders")
