@@ -13,34 +13,32 @@ from omakase.plans import sqltext as q
 from omakase.sources.tables import column_names
 
 
-def _checks(table: str, counts: DataFrame, failing: dict[str, str]) -> DataFrame:
-    """Turn a one-row aggregate with an ``n`` column into one row per named check."""
-    return counts.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("check_name"),
-                        F.lit(table).alias("table_name"),
-                        F.col(col).cast("long").alias("failing_rows"),
-                        F.col("n").cast("long").alias("checked_rows"),
-                    )
-                    for name, col in failing.items()
-                ]
-            )
-        ).alias("c")
-    ).select("c.*")
-
-
-def _with_known(rows: DataFrame, key: str, reference: DataFrame, ref_key: str) -> DataFrame:
-    """Add ``_known``: whether the row's ``key`` appears in ``reference`` (a join to its distinct keys)."""
-    keys = (
-        reference.select(F.col(ref_key).alias(key))
-        .filter(F.col(key).isNotNull())
-        .distinct()
-        .withColumn("_known", F.lit(True))
+def _checks(counts: DataFrame, checks: dict[str, tuple[str, str, str]]) -> DataFrame:
+    """One row per named check from a one-row aggregate; each names its table and the columns with failing and all rows."""
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    rows = [
+        F.struct(F.lit(name).alias("check_name"), F.lit(table).alias("table_name"), count(bad).alias("failing_rows"), count(n).alias("checked_rows"))
+        for name, (table, bad, n) in checks.items()
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def _log_versions(meal_orders: DataFrame) -> DataFrame:
+    """Exact repeats in the order log, and distinct rows with a later version.
+
+    Rows are sorted by order and arrival and compared with their neighbours. A hash
+    stands for the other columns, so that a task sorts three numbers per row.
+    """
+    others = [c for c in meal_orders.columns if c not in ("order_id", "ingested_at")]
+    # Hashing skips NULLs, so it is also told where they are.
+    content = F.xxhash64(*others, *(F.isnull(c) for c in others)).alias("content")
+    w = Window.partitionBy("order_id").orderBy(F.desc_nulls_last("ingested_at"), "content")
+    row = F.struct("ingested_at", "content")
+    seen = meal_orders.select("order_id", "ingested_at", content).select(
+        F.coalesce(row.eqNullSafe(F.lag(row).over(w)), F.lit(False)).alias("repeat"),
+        (F.col("ingested_at") < F.first("ingested_at").over(w)).alias("late"),
     )
-    return rows.join(keys, key, "left").withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
+    return seen.agg(F.count(F.lit(1)).alias("orders"), F.count_if("repeat").alias("repeats"), F.count_if(~F.col("repeat") & F.col("late")).alias("superseded"))
 
 
 def order_quality_audit(
@@ -48,61 +46,55 @@ def order_quality_audit(
 ) -> DataFrame:
     """One row per data-quality check: failing rows and rows checked.
 
-    Each table is read in a few single-shuffle passes: row-level checks and
-    key lookups (a join to the distinct keys of the other table) share one
-    aggregate; repeats and superseded versions come from the table grouped on
-    all its columns, which also counts its rows. Checks that find nothing
-    still report 0.
+    Rows are counted per key before they are shuffled, and the table that the key
+    should be in marks it in the same grouping. So a task holds a few counts per order
+    or customer, not their rows. Checks that find nothing still report 0.
     """
-    o = _with_known(meal_orders, "customer_id", diners, "customer_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("revenue").isNull(), 1)).alias("null_revenue"),
-        F.count(F.when(F.col("rating").isNotNull() & ~F.col("rating").between(1, 5), 1)).alias("bad_rating"),
-        F.count(F.when(F.col("party_size") < 1, 1)).alias("bad_party"),
-        F.count(F.when(F.col("date_").isNull(), 1)).alias("null_date"),
-        F.count(F.when(F.col("customer_id").isNotNull() & ~F.col("_known"), 1)).alias("unknown_customer"),
+    one = lambda condition: F.when(condition, 1)
+    failing = {
+        "null_revenue": F.col("revenue").isNull(),
+        "bad_rating": F.col("rating").isNotNull() & ~F.col("rating").between(1, 5),
+        "bad_party": F.col("party_size") < 1,
+        "null_date": F.col("date_").isNull(),
+    }
+    total = lambda *names: [F.sum(c).alias(c) for c in names]
+    unknown = lambda key, rows: F.sum(F.when(F.col(key).isNotNull() & (F.col("known") == 0), F.col(rows)))
+
+    orders = meal_orders.select("customer_id", F.lit(1).alias("orders"), *(one(c).alias(name) for name, c in failing.items()))
+    by_customer = orders.unionByName(diners.select("customer_id", F.lit(1).alias("known")), allowMissingColumns=True).groupBy("customer_id").agg(
+        *(F.count(c).alias(c) for c in ("orders", *failing, "known"))
     )
-    copies = meal_orders.groupBy(*meal_orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    latest = F.max("ingested_at").over(Window.partitionBy("order_id"))
-    versions = (
-        copies.select("order_id", "ingested_at", "_copies")
-        .withColumn("_latest", latest)
-        .agg(
-            F.sum("_copies").alias("n"),
-            F.sum(F.col("_copies") - 1).alias("repeats"),
-            F.count(F.when(F.col("ingested_at") < F.col("_latest"), 1)).alias("superseded"),
-        )
-    )
-    i = _with_known(order_items.select("order_id", "unit_price"), "order_id", meal_orders, "order_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("order_id").isNotNull() & ~F.col("_known"), 1)).alias("unknown_order"),
-        F.count(F.when(F.col("unit_price").isNull(), 1)).alias("null_price"),
-    )
-    r_known = _with_known(reviews.select("order_id"), "order_id", meal_orders, "order_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("order_id").isNotNull() & ~F.col("_known"), 1)).alias("unknown_order"),
-    )
-    r_copies = (
-        reviews.groupBy(*reviews.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .agg(F.sum("_copies").alias("n"), F.sum(F.col("_copies") - 1).alias("repeats"))
+    o = by_customer.agg(*total("orders", *failing), unknown("customer_id", "orders").alias("unknown_customer"))
+
+    marks = order_items.select("order_id", F.lit(1).alias("units"), one(F.col("unit_price").isNull()).alias("null_price"))
+    for rows, name in ((reviews, "reviews"), (meal_orders, "known")):
+        marks = marks.unionByName(rows.select("order_id", F.lit(1).alias(name)), allowMissingColumns=True)
+    by_order = marks.groupBy("order_id").agg(*(F.count(c).alias(c) for c in ("units", "null_price", "reviews", "known")))
+    k = by_order.agg(
+        *total("units", "null_price", "reviews"), unknown("order_id", "units").alias("units_of_unknown"), unknown("order_id", "reviews").alias("reviews_of_unknown")
     )
+
+    copies = reviews.groupBy(*reviews.columns).agg(F.count(F.lit(1)).alias("copies"))
+    r = copies.agg(F.sum("copies").alias("reviews"), F.sum(F.col("copies") - 1).alias("repeats"))
+
     parts = [
-        _checks(
-            "meal_orders",
-            o,
-            {
-                "orders_null_revenue": "null_revenue",
-                "orders_rating_out_of_range": "bad_rating",
-                "orders_bad_party_size": "bad_party",
-                "orders_null_date": "null_date",
-            },
-        ),
-        _checks("meal_orders", versions, {"orders_exact_repeats": "repeats", "orders_superseded": "superseded"}),
-        _checks("meal_orders", o, {"orders_unknown_customer": "unknown_customer"}),
-        _checks("order_items", i, {"items_unknown_order": "unknown_order", "items_null_price": "null_price"}),
-        _checks("reviews", r_known, {"reviews_unknown_order": "unknown_order"}),
-        _checks("reviews", r_copies, {"reviews_exact_repeats": "repeats"}),
+        _checks(o, {
+            "orders_null_revenue": ("meal_orders", "null_revenue", "orders"),
+            "orders_rating_out_of_range": ("meal_orders", "bad_rating", "orders"),
+            "orders_bad_party_size": ("meal_orders", "bad_party", "orders"),
+            "orders_null_date": ("meal_orders", "null_date", "orders"),
+            "orders_unknown_customer": ("meal_orders", "unknown_customer", "orders"),
+        }),
+        _checks(_log_versions(meal_orders), {
+            "orders_exact_repeats": ("meal_orders", "repeats", "orders"),
+            "orders_superseded": ("meal_orders", "superseded", "orders"),
+        }),
+        _checks(k, {
+            "items_unknown_order": ("order_items", "units_of_unknown", "units"),
+            "items_null_price": ("order_items", "null_price", "units"),
+            "reviews_unknown_order": ("reviews", "reviews_of_unknown", "reviews"),
+        }),
+        _checks(r, {"reviews_exact_repeats": ("reviews", "repeats", "reviews")}),
     ]
     return reduce(DataFrame.unionByName, parts)
 

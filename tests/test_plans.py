@@ -53,3 +53,8 @@ def test_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
     plan = _plan(jobs.customer_lifespan(spark, tables_dir("sf0.001")))
     assert "IsNotNull(order_id)" in plan
+
+
+def test_audit_counts_per_key_instead_of_joining_rows(spark):
+    plan = _plan(jobs.order_quality_audit(spark, tables_dir("sf0.001")))
+    assert "Join" not in plan
