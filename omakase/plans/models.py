@@ -9,15 +9,17 @@ squared distance) computed with Spark as well.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, NGram, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -315,8 +317,14 @@ def mean_absolute_percentage_error(forecast: DataFrame) -> float:
 
 
 def named_units(order_items: DataFrame, before: str | None = None) -> DataFrame:
-    """Sold units with an order and an item, the item's name without its variants in case and spacing."""
-    units = order_items.withColumn("item", F.initcap(squeeze_spaces(F.col("item"))))
+    """Sold units with an order and an item, the item's name without its variants in case and spacing.
+
+    Each spelling is put right once and looked up, since text is slow to change for every unit.
+    """
+    # The count is always positive; it keeps later filters on the name from being worked out for every unit.
+    name = F.when(F.count(F.lit(1)) > 0, F.initcap(squeeze_spaces(F.col("item"))))
+    names = order_items.groupBy("item").agg(name.alias("_name"))
+    units = order_items.join(F.broadcast(names), "item").withColumn("item", F.col("_name")).drop("_name")
     units = units.filter(F.col("order_id").isNotNull() & F.col("item").isNotNull())
     return units if before is None else units.filter(F.col("date") < F.lit(before).cast("date"))
 
@@ -357,6 +365,23 @@ def item_similarity(units: DataFrame) -> DataFrame:
     return by_item.join(menu, "item").select("item", "item_ix", similar.alias("similar"))
 
 
+def mean_similarity(similar: list[list[float]]) -> Callable[[str, str], Column]:
+    """A function of two array columns, item numbers and their weights: the weighted mean of these items' rows in ``similar``."""
+    rows = np.array(similar, dtype=float)
+
+    @F.pandas_udf("array<double>")
+    def mean(items: pd.Series, weights: pd.Series) -> pd.Series:
+        table = np.zeros((len(items), len(rows)))
+        table[np.repeat(np.arange(len(items)), items.str.len()), np.concatenate(items.to_numpy())] = np.concatenate(weights.to_numpy())
+        total = np.zeros_like(table)
+        # Added item by item, so that a customer's scores don't depend on the others in the batch.
+        for weight, row in zip(table.T, rows):
+            total += weight[:, None] * row
+        return pd.Series(list(total / table.sum(axis=1, keepdims=True)))
+
+    return mean
+
+
 def item_recommendations(order_items: DataFrame, meal_orders: DataFrame, top_k: int = 10, before: str | None = None) -> DataFrame:
     """Menu items for every customer, by how often they are bought together with the customer's own.
 
@@ -364,19 +389,20 @@ def item_recommendations(order_items: DataFrame, meal_orders: DataFrame, top_k:
     that the customer bought, each weighing ln(1 + units). An item is fully
     similar to itself, so favourites rank high; ``bought_before`` marks them.
     The best ``top_k`` items are ranked from 1, ties by name.
+
+    Only item numbers and weights are shuffled. The similarities, one row per
+    menu item, go to the tasks that hold a customer's whole list.
     """
     strength = purchase_strength(order_items, meal_orders, before)
-    similarity = item_similarity(named_units(order_items, before)).checkpoint()  # One row per menu item, used twice.
-    weighted = strength.join(similarity, "item").select(
-        "customer_id", "item_ix", F.log1p(F.col("units").cast("double")).alias("weight"), array_to_vector("similar").alias("similar")
-    )
-    # Vectors are summed before the shuffle too; a customer has at most one row per menu item.
-    scores = weighted.groupBy("customer_id").agg(
-        Summarizer.mean(F.col("similar"), F.col("weight")).alias("scores"), F.collect_set("item_ix").alias("bought")
-    )
-    ranked = F.transform(vector_to_array("scores"), lambda score, i: F.struct(score.alias("score"), (-i).alias("minus_ix")))
+    similarity = item_similarity(named_units(order_items, before)).checkpoint()  # One row per menu item, used three times.
+    menu = F.broadcast(similarity.select("item", "item_ix"))
+    mean = mean_similarity([r["similar"] for r in similarity.orderBy("item_ix").select("similar").collect()])
+    weighted = strength.join(menu, "item").select("customer_id", F.struct("item_ix", F.log1p(F.col("units").cast("double")).alias("weight")).alias("own"))
+    customers = weighted.groupBy("customer_id").agg(F.collect_list("own").alias("own"))
+    scores = customers.select("customer_id", F.col("own.item_ix").alias("bought"), mean("own.item_ix", "own.weight").alias("scores"))
+    ranked = F.transform("scores", lambda score, i: F.struct(score.alias("score"), (-i).alias("minus_ix")))
     best = scores.select("customer_id", "bought", F.posexplode(F.slice(F.sort_array(ranked, asc=False), 1, top_k)).alias("place", "found"))
-    return best.withColumn("item_ix", -F.col("found.minus_ix")).join(similarity.select("item", "item_ix"), "item_ix").select(
+    return best.withColumn("item_ix", -F.col("found.minus_ix")).join(menu, "item_ix").select(
         "customer_id",
         (F.col("place") + 1).cast("int").alias("rank"),
         "item",

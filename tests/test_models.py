@@ -178,6 +178,13 @@ def test_recommendations_follow_what_was_bought_together(spark):
     assert got[2, 1] == ("Beer", True) and got[2, 2] == ("Nuts", False)
 
 
+def test_mean_similarity_needs_only_item_numbers_and_weights(spark):
+    mean = models.mean_similarity([[1.0, 0.5, 0.0], [0.5, 1.0, 0.2], [0.0, 0.2, 1.0]])
+    own = spark.createDataFrame([([2, 0], [1.0, 3.0]), ([1], [0.7])], "items array<int>, weights array<double>")
+    got = [r.m for r in own.select(mean("items", "weights").alias("m")).collect()]
+    assert got[0] == pytest.approx([0.75, 0.425, 0.25]) and got[1] == pytest.approx([0.5, 1.0, 0.2])
+
+
 def test_ltv_beats_the_mean_on_a_past_cutoff(spark):
     orders, diners = _tables(spark, "sf0.01", "meal_orders", "diners")
     pred = models.customer_ltv_prediction(orders, diners, "2022-12-31", "2023-12-31").cache()
