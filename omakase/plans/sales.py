@@ -42,7 +42,7 @@ def sales_facts(meal_orders: DataFrame, order_items: DataFrame, diners: DataFram
     prices total nothing. Shares are rounded down; the cents left over go to the largest
     remainders. An order without units keeps its revenue in a row without an item. Units
     are summed per item before they meet their order, and all steps after the join work
-    within an order, so they need no further shuffle.
+    within an order, so they need no further shuffle or sort.
     """
     segments = diners.select("customer_id", "segment")
     orders = current_orders(meal_orders).select("order_id", "ordered_at", canonical_channel(F.col("channel")).alias("channel"), "customer_id", "revenue")
@@ -54,16 +54,26 @@ def sales_facts(meal_orders: DataFrame, order_items: DataFrame, diners: DataFram
 
     order = Window.partitionBy("order_id")
     cents = lambda c: (F.col(c) * 100).cast("decimal(38,0)")
-    total = F.sum("unit_price").over(order)
+    units = F.greatest("units", F.lit(1))
+    totals = joined.withColumns({"total": F.sum("unit_price").over(order), "all_units": F.sum(units).over(order)})
     # Weights of an order have a sum above zero, also where refunds made its prices total less than nothing.
-    weight = F.when(total > 0, cents("unit_price")).when(total < 0, -cents("unit_price")).otherwise(F.greatest("units", F.lit(1)))
-    weighed = joined.withColumn("weight", weight.cast("decimal(38,0)"))
-    parts = weighed.withColumns({"part": cents("revenue") * F.col("weight"), "whole": F.sum("weight").over(order).cast("decimal(38,0)")})
-    rested = parts.withColumn("rest", F.pmod("part", "whole"))
-    shared = rested.withColumn("share", F.call_function("div", F.col("part") - F.col("rest"), F.col("whole")))
-    turn = F.row_number().over(order.orderBy(F.desc("rest"), "item"))
-    missing = cents("revenue") - F.sum("share").over(order)
-    whole_cents = F.col("share") + F.when(turn <= missing, 1).otherwise(0)
+    weight = F.when(F.col("total") > 0, cents("unit_price")).when(F.col("total") < 0, -cents("unit_price")).otherwise(units)
+    whole = F.when(F.col("total") != 0, F.abs(cents("total"))).otherwise(F.col("all_units"))
+    parts = totals.withColumns({"part": cents("revenue") * weight.cast("decimal(38,0)"), "whole": whole.cast("decimal(38,0)")})
+    # The division cuts towards zero: where that leaves less than nothing, the share is a cent lower.
+    left = F.col("part") - F.col("share") * F.col("whole")
+    cut = parts.withColumn("share", F.call_function("div", "part", "whole")).withColumn("rest", left)
+    below = F.col("rest") < 0
+    shared = cut.withColumns({
+        "share": F.when(below, F.col("share") - 1).otherwise(F.col("share")),
+        "rest": F.when(below, F.col("rest") + F.col("whole")).otherwise(F.col("rest")),
+    })
+    # Ranked in a list per order, no longer than the menu: a window ordered by remainder
+    # would sort, and so hold, all rows of a task once more.
+    place = F.struct((-F.col("rest")).alias("rest"), "item")
+    turn = F.array_position(F.sort_array(F.collect_list(place).over(order)), place)
+    missing = cents("revenue").cast("bigint") - F.sum("share").over(order)
+    whole_cents = F.col("share") + F.when((missing > 0) & (turn <= missing), 1).otherwise(0)
     return shared.select(
         "order_id", "item", "ordered_at", "channel", "customer_id", "segment", "units",
         F.col("unit_price").alias("list_value"), "gross_profit",

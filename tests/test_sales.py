@@ -52,6 +52,19 @@ def test_prices_that_total_less_than_nothing(spark):
     assert shares(spark, "3.00", ("a", -2), ("b", -1)) == {"a": "2.00", "b": "1.00"}
 
 
+def test_equal_remainders_go_in_text_order_with_unnamed_items_first(spark):
+    assert shares(spark, "0.02", ("b", 1), (None, 1), ("a", 1)) == {None: "0.01", "a": "0.01", "b": "0.00"}
+    assert shares(spark, "-0.02", ("b", 1), (None, 1), ("a", 1)) == {None: "0.00", "a": "-0.01", "b": "-0.01"}
+    assert shares(spark, None, ("b", 1), (None, 1)) == {None: None, "b": None}
+
+
+def test_sales_are_not_sorted_again_after_units_met_their_order(spark):
+    log = orders(spark, {"order_id": 1, "revenue": Decimal(1)})
+    found = sales.sales_facts(log, units(spark, (1, "a", 1)), spark.createDataFrame([], schema_of("diners")))
+    after_join, join, _ = found._jdf.queryExecution().executedPlan().toString().partition("Join [order_id")
+    assert join and "Window" in after_join and "Sort [" not in after_join
+
+
 def test_load_counts_orders_of_the_day_before_and_not_those_just_ready(spark):
     at = lambda day, hour, minute: dt.datetime(2024, 3, day, hour, minute)
     placed = [(at(1, 23, 50), 20), (at(2, 0, 5), 5), (at(2, 0, 10), 10), (at(2, 0, 10), 1), (at(2, 9, 0), 0), (at(2, 9, 0), None)]
