@@ -51,17 +51,16 @@ def read_headerless(spark: SparkSession, path: str, table: str, line_breaks: boo
         .csv(path)
     )
     raw = [F.when(F.col(f"_{i}") != "", F.col(f"_{i}")) for i in range(len(fields))]
-    values = [exact_value(text, f.dataType) for text, f in zip(raw, fields, strict=True)]
-    at_fault = F.filter(
-        F.array(*(F.when(t.isNotNull() & v.isNull(), F.lit(f.name)) for t, v, f in zip(raw, values, fields, strict=True))),
-        lambda name: name.isNotNull(),
-    )
-    broken = F.col("_broken").isNotNull()
+    # Each value is converted in a step of its own; what follows only looks at the results.
+    typed = lines.select("*", *(exact_value(text, f.dataType).alias(f.name) for text, f in zip(raw, fields, strict=True)))
+    at_fault = F.array_compact(F.array(*(F.when(text.isNotNull() & F.col(f.name).isNull(), F.lit(f.name)) for text, f in zip(raw, fields, strict=True))))
+    checked = typed.withColumn("_at_fault", at_fault)
+    broken, misfit = F.col("_broken").isNotNull(), F.size("_at_fault") > 0
     as_text = F.to_csv(F.struct(*(F.col(f"_{i}") for i in range(len(fields)))), {k: str(v) for k, v in CSV_OPTIONS.items()})
-    return lines.select(
-        *(v.alias(f.name) for v, f in zip(values, fields, strict=True)),
-        F.when(broken, F.array(F.lit("number of columns"))).when(F.size(at_fault) > 0, at_fault).alias("misfit_columns"),
-        F.coalesce("_broken", F.when(F.size(at_fault) > 0, as_text)).alias("record"),
+    return checked.select(
+        *(f.name for f in fields),
+        F.when(broken, F.array(F.lit("number of columns"))).when(misfit, F.col("_at_fault")).alias("misfit_columns"),
+        F.coalesce("_broken", F.when(misfit, as_text)).alias("record"),
     )
 
 

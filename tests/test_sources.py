@@ -107,6 +107,12 @@ def test_headerless_records_fit_exactly_or_are_set_aside_whole(spark, tmp_path):
     assert aside["7,"].record == "7,16,4,2024-01-09,one too many,web,more"
 
 
+def test_headerless_values_are_converted_once(spark):
+    read = headerless.read_headerless(spark, _write(HEADERLESS_REVIEWS, "reviews.csv"), "reviews")
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"as {kind})") for kind in ("date", "decimal(3,1)")] == [1, 1]
+
+
 def test_headerless_import_round_trips_every_table(spark, tmp_path):
     folder = tables_dir("odd")
     for table in TABLES:
